@@ -1,0 +1,15 @@
+"""Weekly review queries against their reference SQL and hand-checked cases."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.oracle import assert_same
+from weekwise import tasks
+
+REPORT_QUERIES = ["weekly_metrics", "weekly_comparisons", "wbr_report"]
+
+
+@pytest.mark.parametrize("name", REPORT_QUERIES)
+def test_matches_reference_sql(spark, sf_small, name):
+    assert_same(getattr(tasks, name)(spark, sf_small), sf_small, name)
