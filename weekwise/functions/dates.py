@@ -72,3 +72,28 @@ def last_month_end(d: Column | str) -> Column:
 
 def month_start(d: Column | str) -> Column:
     return F.trunc(_col(d), "month")
+
+
+_EPOCH = "1970-01-01 00:00:00"
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, without any time-zone shift."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
+
+
+def floor_div(x: Column, d: int) -> Column:
+    """Integer division rounding toward minus infinity (exact for bigint)."""
+    return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("bigint")
+
+
+def whole_days_between(start: Column | str, end: Column | str) -> Column:
+    """Whole days (floor) from ``start`` to ``end``; negative when ``end`` is earlier."""
+    return floor_div(F.timestamp_diff("MICROSECOND", _col(start), _col(end)), MICROS_PER_DAY)
+
+
+def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds (floor) from ``start`` to ``end``."""
+    return floor_div(F.timestamp_diff("MICROSECOND", _col(start), _col(end)), MICROS_PER_SECOND)

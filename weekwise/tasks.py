@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weekwise.plans import calendar as cal_plan
-from weekwise.plans import loads, report
+from weekwise.plans import accounts, audits, errors, jobs, layout, loads, meters, report, sketches
+from weekwise.plans import landing_jobs
+from weekwise.sources import landing
 from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC
 from weekwise.sources.tables import new_run_dir, read_table, write_snapshot
 
@@ -124,3 +126,212 @@ def loc_by_reading_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_table(spark: SparkSession) -> DataFrame:
     """The default 2020-2035 reporting calendar."""
     return _calendar(spark)
+
+
+# --- audits of the landed tables ---------------------------------------------
+
+
+def status_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    (raw,) = _tables(spark, data_dir, "raw_agent_events")
+    return audits.status_spellings(raw)
+
+
+def agent_type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, rloc = _tables(spark, data_dir, "raw_agent_events", "raw_agent_loc")
+    return audits.agent_type_spellings(raw, rloc)
+
+
+def event_name_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    (raw,) = _tables(spark, data_dir, "raw_agent_events")
+    return audits.event_name_flags(raw)
+
+
+def error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    (raw,) = _tables(spark, data_dir, "raw_agent_events")
+    return audits.error_classes(raw)
+
+
+def raw_event_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    (raw,) = _tables(spark, data_dir, "raw_agent_events")
+    return audits.raw_event_violations(raw)
+
+
+def raw_loc_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    (raw,) = _tables(spark, data_dir, "raw_agent_loc")
+    return audits.raw_loc_violations(raw)
+
+
+def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    (raw,) = _tables(spark, data_dir, "raw_agent_events")
+    return audits.duplicate_delivery_audit(raw)
+
+
+def late_arrival_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    (raw,) = _tables(spark, data_dir, "raw_agent_events")
+    return audits.late_arrival_weekly(_calendar(spark), raw)
+
+
+def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    rloc, raw, clean = _tables(spark, data_dir, "raw_agent_loc", "raw_agent_events", "agent_events_clean")
+    return audits.orphan_readings(rloc, raw, clean)
+
+
+# --- accounts and activity ---------------------------------------------------
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "agent_events_clean")
+
+
+def account_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.account_weekly_activity(_calendar(spark), _events(spark, data_dir))
+
+
+def account_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.account_concentration(_calendar(spark), _events(spark, data_dir))
+
+
+def new_accounts_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.new_accounts_weekly(_calendar(spark), _events(spark, data_dir), REPORT_AS_OF, MIN_WEEK_ID)
+
+
+def account_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.account_retention_cohorts(_calendar(spark), _events(spark, data_dir), REPORT_AS_OF, MIN_WEEK_ID)
+
+
+def account_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.account_streaks(_calendar(spark), _events(spark, data_dir), REPORT_AS_OF)
+
+
+def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.daily_event_counts(_calendar(spark), _events(spark, data_dir), "2024-01-01", "2026-01-31")
+
+
+def weekend_share_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.weekend_share_weekly(_calendar(spark), _events(spark, data_dir))
+
+
+def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.monthly_kpis(_events(spark, data_dir), "2024-01-01", "2026-01-01")
+
+
+def wbr_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.wbr_year_over_year(_calendar(spark), _events(spark, data_dir), REPORT_AS_OF, MIN_WEEK_ID)
+
+
+def last_4_weeks_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.last_4_weeks_kpis(_calendar(spark), _events(spark, data_dir), REPORT_AS_OF, MIN_WEEK_ID)
+
+
+def top_accounts_by_loc(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, loc = _tables(spark, data_dir, "agent_events_clean", "agent_loc")
+    return accounts.top_accounts_by_loc(events, loc)
+
+
+# --- jobs and agents ---------------------------------------------------------
+
+
+def job_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.job_lifecycle(_events(spark, data_dir))
+
+
+def job_duration_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.job_duration_weekly(_calendar(spark), _events(spark, data_dir))
+
+
+def job_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.job_duration_quantiles_approx(_calendar(spark), _events(spark, data_dir))
+
+
+def stuck_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.stuck_jobs(_events(spark, data_dir), REPORT_AS_OF)
+
+
+def agent_type_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.agent_type_paths(_events(spark, data_dir))
+
+
+def agent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.agent_sessions(_events(spark, data_dir))
+
+
+def agent_utilization_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.agent_utilization_weekly(_calendar(spark), _events(spark, data_dir))
+
+
+def events_with_loc(spark: SparkSession, data_dir: str) -> DataFrame:
+    events, loc = _tables(spark, data_dir, "agent_events_clean", "agent_loc")
+    return jobs.events_with_loc(events, loc)
+
+
+# --- errors ----------------------------------------------------------------
+
+
+def error_rate_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return errors.error_rate_weekly(_calendar(spark), _events(spark, data_dir))
+
+
+def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return errors.error_signatures(_events(spark, data_dir))
+
+
+def error_text_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return errors.error_text_clusters(_events(spark, data_dir))
+
+
+# --- meters ----------------------------------------------------------------
+
+
+def meter_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    (raw,) = _tables(spark, data_dir, "raw_agent_loc")
+    return meters.meter_increments(raw)
+
+
+def meter_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    (raw,) = _tables(spark, data_dir, "raw_agent_loc")
+    return meters.meter_regressions(raw)
+
+
+def loc_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    (raw,) = _tables(spark, data_dir, "raw_agent_loc")
+    return meters.loc_quantiles_approx(raw)
+
+
+# --- approximate dashboards ----------------------------------------------------
+
+
+def weekly_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.weekly_distinct_approx(_calendar(spark), _events(spark, data_dir), REPORT_AS_OF, MIN_WEEK_ID)
+
+
+def heavy_hitter_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    (raw,) = _tables(spark, data_dir, "raw_agent_events")
+    return sketches.heavy_hitter_accounts(raw)
+
+
+# --- landing file drops ----------------------------------------------------------
+
+
+def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the event file drops; write landed rows and quarantined lines; return the landed rows."""
+    drops, raw = _tables(spark, data_dir, "event_drops", "raw_agent_events")
+    return landing_jobs.ingest_events(drops, raw, new_run_dir(spark, "ingest_event_files"))
+
+
+def ingest_loc_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the meter file drops; write landed rows and quarantined lines; return the landed rows."""
+    drops, raw = _tables(spark, data_dir, "loc_drops", "raw_agent_loc")
+    return landing_jobs.ingest_loc(drops, raw, new_run_dir(spark, "ingest_loc_files"))
+
+
+def drop_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    edrops, eraw, ldrops, lraw = _tables(spark, data_dir, "event_drops", "raw_agent_events", "loc_drops", "raw_agent_loc")
+    return landing.quarantine_summary(
+        landing.quarantine(landing.classify_event_lines(edrops, eraw), "event_drops"),
+        landing.quarantine(landing.classify_loc_lines(ldrops, lraw), "loc_drops"),
+    )
+
+
+def events_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the cleaned events partitioned by day and clustered by job; return the table read back."""
+    return layout.write_event_layout(_events(spark, data_dir), new_run_dir(spark, "events_layout"))
