@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weekwise.plans import calendar as cal_plan
 from weekwise.plans import accounts, audits, errors, jobs, layout, loads, meters, report, sketches
-from weekwise.plans import landing_jobs
+from weekwise.plans import incremental, landing_jobs, refresh
 from weekwise.sources import landing
 from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC
 from weekwise.sources.tables import new_run_dir, read_table, write_snapshot
@@ -335,3 +335,24 @@ def drop_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the cleaned events partitioned by day and clustered by job; return the table read back."""
     return layout.write_event_layout(_events(spark, data_dir), new_run_dir(spark, "events_layout"))
+
+
+# --- incremental loads and refresh -------------------------------------------------
+
+
+def clean_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load landed events one ingestion day at a time into a resumable state folder."""
+    raw, existing = _tables(spark, data_dir, "raw_agent_events", "agent_events_clean")
+    return incremental.load_events_incremental(existing, raw, new_run_dir(spark, "clean_events_incremental"))
+
+
+def latest_loc_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert meter readings one ingestion day at a time into a resumable state folder."""
+    raw, existing = _tables(spark, data_dir, "raw_agent_loc", "agent_loc")
+    return incremental.load_loc_incremental(existing, raw, new_run_dir(spark, "latest_loc_incremental"))
+
+
+def wbr_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly refresh: load both state tables, ensure the calendar, write and return the review."""
+    raw, events, rloc, loc = _tables(spark, data_dir, "raw_agent_events", "agent_events_clean", "raw_agent_loc", "agent_loc")
+    return refresh.refresh(spark, raw, events, rloc, loc, new_run_dir(spark, "wbr_refresh"), REPORT_AS_OF, MIN_WEEK_ID)
