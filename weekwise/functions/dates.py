@@ -97,3 +97,13 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds (floor) from ``start`` to ``end``."""
     return floor_div(F.timestamp_diff("MICROSECOND", _col(start), _col(end)), MICROS_PER_SECOND)
+
+
+def from_epoch_micros(us: Column | str) -> Column:
+    """The zone-less timestamp ``us`` microseconds after 1970-01-01."""
+    return F.timestamp_add("MICROSECOND", _col(us), F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
+def as_instant(ts: Column | str) -> Column:
+    """A zone-less timestamp as the instant with the same UTC wall clock (for event-time watermarks)."""
+    return F.timestamp_micros(epoch_micros(ts))
