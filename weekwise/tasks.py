@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weekwise.plans import calendar as cal_plan
 from weekwise.plans import accounts, audits, errors, jobs, layout, loads, meters, report, sketches
-from weekwise.plans import incremental, landing_jobs, refresh
+from weekwise.plans import incremental, landing_jobs, models, refresh
 from weekwise.sources import landing
 from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC
 from weekwise.sources.tables import new_run_dir, read_table, write_snapshot
@@ -356,3 +356,26 @@ def wbr_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly refresh: load both state tables, ensure the calendar, write and return the review."""
     raw, events, rloc, loc = _tables(spark, data_dir, "raw_agent_events", "agent_events_clean", "raw_agent_loc", "agent_loc")
     return refresh.refresh(spark, raw, events, rloc, loc, new_run_dir(spark, "wbr_refresh"), REPORT_AS_OF, MIN_WEEK_ID)
+
+
+# --- models and forecasts ----------------------------------------------------------
+
+
+def job_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion probability of jobs starting July-November 2025, trained on earlier jobs."""
+    (raw,) = _tables(spark, data_dir, "raw_agent_events")
+    return models.job_completion_model(raw)
+
+
+def account_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that held-out accounts are active in the four weeks after 2025-11-30."""
+    (raw,) = _tables(spark, data_dir, "raw_agent_events")
+    return models.account_churn_model(raw)
+
+
+def weekly_kpi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-week-ahead forecasts of the weekly KPIs."""
+    from weekwise.plans.accounts import day_weeks
+
+    weeks = day_weeks(_calendar(spark)).select("week_id", "week_idx", "week_start_date").distinct()
+    return models.kpi_forecast(weekly_metrics(spark, data_dir), weeks)
