@@ -88,6 +88,11 @@ WBR_REPORT = columns(
     "t4w decimal(38,1), t4w_pct decimal(38,1), ytd decimal(38,1), ytd_pct decimal(38,1)"
 )
 
+RESTATEMENT = columns(
+    "as_of date, week_id int, week_start date, metric_type string, t1w decimal(38,1), t1w_pct decimal(38,1), "
+    "t4w decimal(38,1), t4w_pct decimal(38,1), ytd decimal(38,1), ytd_pct decimal(38,1)"
+)
+
 TABLES = {
     "raw_agent_events": RAW_AGENT_EVENTS,
     "raw_agent_loc": RAW_AGENT_LOC,
