@@ -22,7 +22,7 @@ from weekwise.plans.loads import clean_event_rows
 FAILED_NAME = "job_failed"
 
 
-def _gbt(features: list[str], seed: int = 7, iters: int = 40, depth: int = 4) -> Pipeline:
+def _gbt(features: list[str], seed: int = 7, iters: int = 15, depth: int = 3) -> Pipeline:
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
@@ -159,8 +159,10 @@ def job_completion_model(
 
     Jobs whose first start is before ``train_before`` train a gradient-boosted
     tree classifier; jobs starting in [``test_from``, ``test_until``) are scored.
+    The feature table is checkpointed to the shared folder once, so training
+    passes and scoring reuse it instead of recomputing the joins.
     """
-    feats = job_completion_features(raw_events)
+    feats = job_completion_features(raw_events).checkpoint()
     cols = [c for c in feats.columns if c not in ("job_id", "first_start_at", "label")]
     start = F.col("first_start_at")
     train = feats.where(start < F.lit(train_before).cast("timestamp_ntz"))
@@ -219,7 +221,7 @@ def account_churn_model(raw_events: DataFrame, cutoff: str = "2025-11-30", horiz
     Activity counts are heavy-tailed (one account sends a tenth of all rows), so
     they enter a regularised logistic regression on a log scale.
     """
-    feats = account_activity_features(raw_events, cutoff, horizon_days)
+    feats = account_activity_features(raw_events, cutoff, horizon_days).checkpoint()
     cols = [c for c in feats.columns if c not in ("account_id", "label")]
     logged = feats.select("account_id", "label", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(c) for c in cols])
     test = is_test_account(F.col("account_id"))

@@ -57,16 +57,20 @@ def write_snapshot(
 ) -> DataFrame:
     """Write ``df`` as a new Parquet snapshot at ``path`` and return it read back.
 
-    ``cluster_by`` range-partitions the rows first (for example by date, then job),
-    so each task writes a few contiguous partition folders instead of one small file
-    per folder, a busy day is split over several tasks by the sampled range bounds,
-    and Parquet min/max statistics on the clustered columns let readers skip files.
+    Rows are first rebalanced on the partition column (or the first ``cluster_by``
+    column): adaptive execution hashes them so each folder gets about one file,
+    merges small outputs and splits a busy folder over several tasks, without an
+    extra pass over the input. Within each file rows are sorted by ``cluster_by``
+    so Parquet min/max statistics let readers skip files and row groups.
     Fails if ``path`` already exists, so a snapshot is never overwritten in place.
     """
     spark = df.sparkSession
     out = df.select(*schema.fieldNames())
+    spread = partition_by or (cluster_by[0] if cluster_by else None)
+    if spread:
+        out = out.hint("rebalance", spread)
     if cluster_by:
-        out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        out = out.sortWithinPartitions(*cluster_by)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
