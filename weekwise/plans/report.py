@@ -282,3 +282,19 @@ def loc_by_reading_week(
         F.coalesce(F.col("loc_transformed"), F.lit(0).cast(INT)).cast(INT).alias("loc_transformed"),
         F.coalesce(F.col("readings"), F.lit(0)).cast("bigint").alias("readings"),
     )
+
+
+def loc_basis_gap(weekly: DataFrame, by_reading: DataFrame) -> DataFrame:
+    """Per series row, transformed lines of code on the event basis beside the reading basis.
+
+    The review counts a job's latest amount once per event of the job in the
+    week; the reading basis counts each latest amount once, in the week of its
+    own date. Their ratio shows how much the event basis inflates or shifts LOC.
+    """
+    j = weekly.select(*SERIES_KEY, F.col("loc_transformed").alias("loc_event_basis")).join(
+        by_reading.select(*SERIES_KEY, F.col("loc_transformed").alias("loc_reading_basis"), "readings"), list(SERIES_KEY)
+    )
+    ratio = F.when(
+        F.col("loc_reading_basis") != 0, F.col("loc_event_basis").cast("double") / F.col("loc_reading_basis").cast("double")
+    )
+    return j.select(*SERIES_KEY, "loc_event_basis", "loc_reading_basis", "readings", ratio.alias("event_to_reading_ratio"))

@@ -386,3 +386,8 @@ def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, clean, rloc, loc = _tables(spark, data_dir, "raw_agent_events", "agent_events_clean", "raw_agent_loc", "agent_loc")
     out = restatement.restatement_history(_calendar(spark), raw, clean, rloc, loc, "2024-01-14", REPORT_AS_OF, MIN_WEEK_ID)
     return write_snapshot(out, new_run_dir(spark, "restatement_history"), RESTATEMENT, partition_by=None)
+
+
+def loc_basis_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly LOC on the review's event basis beside the once-per-reading basis."""
+    return report.loc_basis_gap(weekly_metrics(spark, data_dir), loc_by_reading_week(spark, data_dir))
