@@ -66,6 +66,7 @@ def insert_if_absent(
     key: Sequence[str],
     order_by: Sequence[Column],
     null_safe: bool = False,
+    row_id: str | None = None,
 ) -> DataFrame:
     """``INSERT ... ON CONFLICT (key) DO NOTHING`` as a DataFrame.
 
@@ -75,7 +76,7 @@ def insert_if_absent(
     part is added. The batch must carry the target's columns (extra ones are dropped).
     """
     cols = target.columns
-    new_rows = new_keys_only(target, batch, key, order_by, null_safe)
+    new_rows = new_keys_only(target, batch, key, order_by, null_safe, row_id)
     return target.unionByName(new_rows.select(*cols))
 
 
@@ -85,13 +86,25 @@ def new_keys_only(
     key: Sequence[str],
     order_by: Sequence[Column],
     null_safe: bool = False,
+    row_id: str | None = None,
 ) -> DataFrame:
-    """The batch rows that :func:`insert_if_absent` would add, with all batch columns."""
+    """The batch rows that :func:`insert_if_absent` would add, with all batch columns.
+
+    With ``row_id`` (a column unique per batch row), a row whose key has a NULL
+    part forms a group of its own in the same dedup window and can never match
+    in the anti-join, so the batch is read once; otherwise such rows are split
+    off and added separately.
+    """
     target_keys = target.select(*key)
     if null_safe:
-        dedup = first_per_key(batch, key, order_by)
+        b = first_per_key(batch, key, order_by).alias("b")
         tk = target_keys.alias("t")
-        return dedup.alias("b").join(tk, _null_safe_on(dedup.alias("b"), tk, key), "left_anti")
+        return b.join(tk, _null_safe_on(b, tk, key), "left_anti")
+    if row_id is not None:
+        alone = F.when(any_null(key), F.col(row_id))
+        tagged = batch.withColumn("__alone", alone)
+        dedup = first_per_key(tagged, [*key, "__alone"], order_by).drop("__alone")
+        return dedup.join(target_keys.where(all_present(key)), list(key), "left_anti")
     keyed = batch.where(all_present(key))
     unkeyed = batch.where(any_null(key))
     dedup = first_per_key(keyed, key, order_by)

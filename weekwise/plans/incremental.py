@@ -26,7 +26,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekwise.operators.merge import all_present, any_null, first_per_key, upsert
+from weekwise.operators.merge import all_present, any_null, first_per_key, new_keys_only, upsert
 from weekwise.functions import dates as D
 from weekwise.functions import text as T
 from weekwise.plans.loads import CLEAN_COLUMNS, LOC_COLUMNS, clean_event_rows
@@ -92,9 +92,10 @@ def events_added(state: DataFrame, raw: DataFrame) -> DataFrame:
     """Rows that applying the batches of ``raw`` in order adds to ``state`` (column ``batch`` kept)."""
     cleaned = clean_event_rows(raw).withColumn("batch", batch_of(F.col("ingested_at")))
     key = list(EVENT_KEY)
-    keyed = first_per_key(cleaned.where(all_present(key)), key, [F.col("batch"), F.col("raw_event_id")])
-    fresh = keyed.join(state.select(*key).where(all_present(key)), key, "left_anti")
-    return fresh.unionByName(cleaned.where(any_null(key))).select(*CLEAN_COLUMNS, "batch")
+    added = new_keys_only(
+        state, cleaned, key, [F.col("batch"), F.col("raw_event_id")], row_id="raw_event_id"
+    )
+    return added.select(*CLEAN_COLUMNS, "batch")
 
 
 def load_events_incremental(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weekwise.functions import dates as D
 from weekwise.functions import text as T
-from weekwise.operators.merge import insert_if_absent, latest_per_key, new_keys_only, upsert
+from weekwise.operators.merge import insert_if_absent, latest_per_key, upsert
 from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC, EVENT_KEY, LOC_KEY
 
 CLEAN_COLUMNS = AGENT_EVENTS_CLEAN.fieldNames()
@@ -66,16 +66,10 @@ def load_events(existing: DataFrame, raw: DataFrame, strict: bool = False) -> Da
         list(EVENT_KEY),
         [F.col("raw_event_id")],
         null_safe=strict,
+        row_id="raw_event_id",
     )
 
 
-def new_event_rows(existing: DataFrame, raw: DataFrame, order_by=None) -> DataFrame:
-    """Only the cleaned rows that :func:`load_events` adds (the delta of one load)."""
-    batch = clean_event_rows(raw)
-    order = order_by if order_by is not None else [F.col("raw_event_id")]
-    return new_keys_only(existing.select(*EVENT_KEY), batch, list(EVENT_KEY), order)
-
-
 def latest_readings(raw: DataFrame) -> DataFrame:
     """Newest non-NULL reading per (job_id, cleaned agent_type); NULL groups with NULL.
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from weekwise.functions import dates as D
 from weekwise.functions import text as T
 from weekwise.functions.numbers import INT, rate_pct
-from weekwise.operators.merge import all_present, any_null, first_per_key
+from weekwise.operators.merge import first_per_key, new_keys_only
 from weekwise.plans.loads import clean_event_rows
 from weekwise.plans.report import SERIES_KEY, report_from_comparisons, weekly_comparisons
 from weekwise.schemas import EVENT_KEY
@@ -53,9 +53,7 @@ def _event_loads(raw: DataFrame, clean: DataFrame, first_sunday: str, last_index
     """Rows of the event state with the index that adds them (-1 for rows already stored)."""
     batch = clean_event_rows(raw).withColumn("k", load_index(F.col("ingested_at"), first_sunday, last_index))
     batch = batch.where(F.col("k").isNotNull())
-    key = list(EVENT_KEY)
-    keyed = first_per_key(batch.where(all_present(key)), key, [F.col("k"), F.col("raw_event_id")])
-    added = keyed.join(clean.select(*key).where(all_present(key)), key, "left_anti").unionByName(batch.where(any_null(key)))
+    added = new_keys_only(clean, batch, list(EVENT_KEY), [F.col("k"), F.col("raw_event_id")], row_id="raw_event_id")
     cols = ["date_key", "job_id", "account_id", "is_job_start", "is_job_complete"]
     return clean.select(*cols, F.lit(-1).alias("k")).unionByName(added.select(*cols, "k"))
 
