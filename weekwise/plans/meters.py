@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weekwise.functions import text as T
 from weekwise.functions.numbers import INT
+from weekwise.operators.sequence import lag_within_key
 from weekwise.plans.loads import latest_readings
 
 
@@ -14,17 +15,22 @@ def meter_increments(raw_loc: DataFrame) -> DataFrame:
     """Every non-NULL reading with the previous reading of its (job, cleaned type) and the increase.
 
     Readings of a key are ordered by event time, then ``raw_loc_id``; NULL keys
-    group together. Repeated deliveries stay separate readings.
+    group together. Repeated deliveries stay separate readings. The previous
+    reading is found per (key, day) plus a carry from the key's previous day, so
+    a key with a huge share of the readings is still spread over many tasks.
     """
     r = raw_loc.where(F.col("metered_amount").isNotNull()).select(
         "raw_loc_id", "job_id", T.clean_agent_type("agent_type").alias("agent_type"), "event_timestamp", "metered_amount"
     )
-    w = Window.partitionBy("job_id", "agent_type").orderBy("event_timestamp", "raw_loc_id")
-    prev = F.lag("metered_amount").over(w)
-    return r.select(
-        "*",
-        prev.alias("prev_amount"),
-        (F.col("metered_amount").cast(INT) - prev.cast(INT)).cast(INT).alias("increment"),
+    with_prev = lag_within_key(r, ["job_id", "agent_type"], ["event_timestamp", "raw_loc_id"], "metered_amount", "prev_amount")
+    return with_prev.select(
+        "raw_loc_id",
+        "job_id",
+        "agent_type",
+        "event_timestamp",
+        "metered_amount",
+        "prev_amount",
+        (F.col("metered_amount").cast(INT) - F.col("prev_amount").cast(INT)).cast(INT).alias("increment"),
     )
 
 
