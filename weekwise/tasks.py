@@ -391,3 +391,8 @@ def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def loc_basis_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly LOC on the review's event basis beside the once-per-reading basis."""
     return report.loc_basis_gap(weekly_metrics(spark, data_dir), loc_by_reading_week(spark, data_dir))
+
+
+def job_funnel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly job funnel: jobs by week of first event, created, started, completed, failed."""
+    return jobs.job_funnel_weekly(_calendar(spark), _events(spark, data_dir))
