@@ -138,3 +138,21 @@ def test_whole_report(spark):
     assert got == {k: tuple(d(x) for x in v) for k, v in expected.items()}
     assert all(r.t4w_pct is None and r.ytd_pct is None for r in out.collect())
     assert {r.week_id for r in report.wbr_report(cal, events, loc, as_of="2024-01-27").collect()} == {202401, 202402}
+
+
+def test_calendar_matches_reference_sql(spark):
+    import duckdb
+
+    from weekwise.plans.sql import reference_sql
+
+    got = sorted(tuple(r) for r in cal_plan.build_calendar(spark).collect())
+    want = sorted(tuple(r) for r in duckdb.connect().execute(reference_sql("dim_calendar")).fetchall())
+    assert got == want
+
+
+def test_lookbacks_by_window_equal_arithmetic(spark):
+    cal = cal_plan.build_calendar(spark)
+    days = cal.select("week_id", "week_start_date", "week_end_date")
+    lagged = cal_plan.week_lookbacks(days)
+    arith = cal.select(*lagged.columns).distinct()
+    assert sorted(tuple(r) for r in lagged.collect()) == sorted(tuple(r) for r in arith.collect())

@@ -7,9 +7,9 @@ safe to broadcast.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weekwise.functions import dates as D
@@ -59,8 +59,17 @@ def build_calendar(
     existing: DataFrame | None = None,
     pad_day_name: bool = True,
 ) -> DataFrame:
-    """The 22-column day calendar; with ``existing``, only days it lacks are added."""
+    """The 22-column day calendar; with ``existing``, only days it lacks are added.
+
+    The calendar's weeks are contiguous, so "k weeks back" is the week starting
+    7k days earlier, NULL when that lies before the calendar's first week. The
+    look-backs are therefore plain date arithmetic on each row (equal to lagging
+    over one row per week, see :func:`week_lookbacks`) and the whole calendar is
+    a projection of a range: no shuffle and no single-partition window.
+    """
     d = F.col("full_date")
+    s = date.fromisoformat(start)
+    first_week = s - timedelta(days=(s.weekday() + 1) % 7)
     days = date_series(spark, start, end).select(
         "full_date",
         F.year(d).alias("year"),
@@ -71,7 +80,26 @@ def build_calendar(
         D.week_start(d).alias("week_start_date"),
         D.week_end(d).alias("week_end_date"),
     ).withColumn("week_id", D.week_id_of_start("week_start_date"))
-    cal = days.join(F.broadcast(week_lookbacks(days)), "week_id", "left").select(
+
+    def back(weeks: int) -> Column:
+        return F.date_sub("week_start_date", 7 * weeks)
+
+    def if_in(weeks: int, value: Column) -> Column:
+        return F.when(back(weeks) >= F.lit(first_week), value)
+
+    days = days.select(
+        "*",
+        if_in(1, D.week_id_of_start(back(1))).alias("last_1_week_id"),
+        if_in(1, back(1)).alias("last_1_week_start_date"),
+        if_in(1, F.date_add(back(1), 6)).alias("last_1_week_end_date"),
+        if_in(4, D.week_id_of_start(back(4))).alias("last_4_weeks_start_week_id"),
+        if_in(4, back(4)).alias("last_4_weeks_start_date"),
+        if_in(1, F.date_add(back(1), 6)).alias("last_4_weeks_end_date"),
+        if_in(52, D.week_id_of_start(back(52))).alias("last_year_week_id"),
+        if_in(52, back(52)).alias("last_year_start_date"),
+        if_in(52, F.date_add(back(52), 6)).alias("last_year_end_date"),
+    )
+    cal = days.select(
         D.date_key(d).alias("date_key"),
         "full_date",
         "year",
