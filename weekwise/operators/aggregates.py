@@ -1,0 +1,20 @@
+"""Conditional aggregate expressions."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from weekwise.functions.numbers import INT
+
+
+def count_distinct_if(cond: Column, c: Column | str) -> Column:
+    """Distinct non-NULL values of ``c`` on rows where ``cond`` is TRUE (NULL conditions do not count)."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.count_distinct(F.when(cond, col))
+
+
+def sum_if(cond: Column, c: Column | str) -> Column:
+    """Exact decimal sum of ``c`` where ``cond`` is TRUE, else 0; 0 for no rows."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(F.sum(F.when(cond, col.cast(INT)).otherwise(F.lit(0).cast(INT))), F.lit(0).cast(INT)).cast(INT)

@@ -155,3 +155,14 @@ def completed_weeks(cal: DataFrame, as_of: str | None = None, min_week_id: int =
         "week_end_date",
         "year",
     )
+
+
+def week_lookback(weeks: DataFrame, n: int, order: str = "week_start_date") -> DataFrame:
+    """Each week's id, start and end ``n`` weeks earlier (NULL for the first ``n``), over one row per week."""
+    w = Window.orderBy(order)
+    return weeks.select(
+        "*",
+        F.lag("week_id", n).over(w).alias(f"lag{n}_week_id"),
+        F.lag("week_start_date", n).over(w).alias(f"lag{n}_start_date"),
+        F.lag("week_end_date", n).over(w).alias(f"lag{n}_end_date"),
+    )

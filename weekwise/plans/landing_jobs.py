@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from weekwise.schemas import RAW_AGENT_EVENTS, RAW_AGENT_LOC
 from weekwise.sources import landing
-from weekwise.sources.tables import read_path
+from weekwise.sources.tables import append, read_path
 
 
 def _now() -> datetime:
@@ -27,7 +27,7 @@ def ingest_events(drops: DataFrame, raw: DataFrame, out_dir: str, ingested_at: d
     landing.quarantine(classified, "event_drops").write.mode("append").parquet(f"{out_dir}/quarantine")
     rows = landing.land_event_lines(classified, landing.next_id(raw, "raw_event_id"), stamp)
     target = f"{out_dir}/raw_agent_events"
-    rows.write.mode("append").parquet(target)
+    append(rows, target, RAW_AGENT_EVENTS)
     return read_path(raw.sparkSession, target, RAW_AGENT_EVENTS)
 
 
@@ -38,5 +38,5 @@ def ingest_loc(drops: DataFrame, raw: DataFrame, out_dir: str, ingested_at: date
     landing.quarantine(classified, "loc_drops").write.mode("append").parquet(f"{out_dir}/quarantine")
     rows = landing.land_loc_lines(classified, landing.next_id(raw, "raw_loc_id"), stamp)
     target = f"{out_dir}/raw_agent_loc"
-    rows.write.mode("append").parquet(target)
+    append(rows, target, RAW_AGENT_LOC)
     return read_path(raw.sparkSession, target, RAW_AGENT_LOC)

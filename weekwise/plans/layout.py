@@ -14,19 +14,28 @@ from pyspark.sql import functions as F
 from weekwise.schemas import AGENT_EVENTS_CLEAN
 from weekwise.sources.tables import read_path
 
-CLUSTER = ("event_date", "job_id", "event_timestamp")
-
-
-def write_event_layout(events: DataFrame, path: str) -> DataFrame:
-    """Write the cleaned events to a new table at ``path`` and return it read back."""
-    out = events.select(*AGENT_EVENTS_CLEAN.fieldNames())
+def write_layout(
+    df: DataFrame, path: str, partition_by: str, bucket_by: str, sort_by: tuple[str, ...] = ()
+) -> None:
+    """Write ``df`` to a new table at ``path``, one folder per ``partition_by`` value.
+
+    Rows are range-partitioned on (``partition_by``, ``bucket_by``): a busy
+    folder is split over several tasks at ``bucket_by`` boundaries, so all rows
+    of one (partition, bucket) value stay in one file, and each file is sorted
+    by ``partition_by``, ``bucket_by`` and ``sort_by`` for min/max skipping.
+    """
     (
-        out.repartitionByRange("event_date", "job_id")
-        .sortWithinPartitions(*CLUSTER)
+        df.repartitionByRange(partition_by, bucket_by)
+        .sortWithinPartitions(partition_by, bucket_by, *sort_by)
         .write.mode("errorifexists")
-        .partitionBy("event_date")
+        .partitionBy(partition_by)
         .parquet(path)
     )
+
+
+def write_event_layout(events: DataFrame, path: str) -> DataFrame:
+    """Write the cleaned events to a new table at ``path`` and return it read back."""
+    write_layout(events.select(*AGENT_EVENTS_CLEAN.fieldNames()), path, "event_date", "job_id", ("event_timestamp",))
     return read_path(events.sparkSession, path, AGENT_EVENTS_CLEAN)
 
 

@@ -76,3 +76,49 @@ def write_snapshot(
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     return read_path(spark, path, schema)
+
+
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
+    """Rows in a fixed schema: columns in order, cast to the declared types, missing ones NULL."""
+    from pyspark.sql import functions as F
+
+    have = set(df.columns)
+    return df.select(
+        *[
+            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+
+
+def with_lineage(df: DataFrame, ingested_at=None, source_file: str | None = None) -> DataFrame:
+    """Fill ``ingested_at`` (default: the current local time, one value per query) and ``source_file``.
+
+    Without an explicit ``source_file`` the path of each row's input file is
+    used when the rows come straight from a file scan.
+    """
+    from pyspark.sql import functions as F
+
+    stamp = F.localtimestamp() if ingested_at is None else F.lit(ingested_at).cast("timestamp_ntz")
+    out = df.withColumn("ingested_at", F.coalesce(F.col("ingested_at"), stamp) if "ingested_at" in df.columns else stamp)
+    if source_file is not None:
+        return out.withColumn("source_file", F.lit(source_file))
+    if "source_file" not in out.columns:
+        out = out.withColumn("source_file", F.col("_metadata.file_path"))
+    return out
+
+
+def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``, created empty with ``schema`` first if it does not exist."""
+    try:
+        return read_path(spark, path, schema)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    return read_path(spark, path, schema)
+
+
+def append(df: DataFrame, path: str, schema: StructType) -> None:
+    """Append rows (in the table's schema) as new files of the table at ``path``."""
+    conform(df, schema).write.mode("append").parquet(path)
