@@ -32,3 +32,26 @@ def test_restatement_equals_sequential_replay(spark, sf_small):
         expected += [(sunday, *r) for r in rep.collect()]
         prev = sunday
     assert rows_of(tuple(r) for r in fast.collect()) == rows_of(expected)
+
+
+def test_restatement_run_resumes(spark, sf_small):
+    import tempfile
+
+    from weekwise.sources.tables import read_path
+    from weekwise.schemas import RESTATEMENT
+
+    raw, clean = read_table(spark, sf_small, "raw_agent_events"), read_table(spark, sf_small, "agent_events_clean")
+    rloc, loc = read_table(spark, sf_small, "raw_agent_loc"), read_table(spark, sf_small, "agent_loc")
+    cal = cal_plan.build_calendar(spark)
+    first, last = "2024-01-14", "2024-04-07"
+    one_go = restatement.restatement_history(cal, raw, clean, rloc, loc, first, last)
+    work = tempfile.mkdtemp(prefix="restate-")
+    # A stopped run: state written and the first Sundays reported, then a restart does the rest.
+    events, amounts = restatement.load_state(raw, clean, rloc, loc, first, last)
+    events.write.parquet(f"{work}/event_state")
+    amounts.write.parquet(f"{work}/amount_state")
+    early = restatement.reports_from_state(cal, events, amounts, first, last, indexes=[0, 1, 2])
+    early.write.partitionBy("as_of").parquet(f"{work}/reports")
+    resumed = restatement.restatement_run(cal, raw, clean, rloc, loc, first, last, work, sundays_per_job=4)
+    assert rows_of(tuple(r) for r in resumed.collect()) == rows_of(tuple(r) for r in one_go.select(*RESTATEMENT.fieldNames()).collect())
+    assert read_path(spark, f"{work}/reports", RESTATEMENT).select("as_of").distinct().count() == 13

@@ -13,8 +13,9 @@ closed form, so several pending batches are applied in one Spark job:
   for keys with a NULL part.
 
 Durability: each job writes its result under a new folder named after the
-batches it applies, then records those batches in a batch log (one small file
-per job). The state is the base table plus the folders whose batches are
+batches it applies (for events, one sub-folder per batch holding the rows that
+batch added), then records those batches in a batch log (one small file per
+job). The state is the base table plus the folders whose batches are
 recorded, so a job that died before recording leaves nothing visible, and a
 restart resumes after the last recorded batch.
 """
@@ -111,8 +112,8 @@ def load_events_incremental(
         state = _events_state(existing, state_dir, chunks_done)
         added = events_added(state, _in_batches(raw, batches).drop("batch"))
         name = _chunk_name(batches)
-        delta = added.drop("batch").repartitionByRange("event_date", "job_id").sortWithinPartitions("event_date", "job_id")
-        delta.write.mode("overwrite").parquet(f"{state_dir}/delta/chunk={name}")
+        delta = added.hint("rebalance", "batch").sortWithinPartitions("batch", "event_date", "job_id")
+        delta.write.mode("overwrite").partitionBy("batch").parquet(f"{state_dir}/delta/chunk={name}")
         log.record(name, batches, seq)
         chunks_done.append(name)
         seq += 1
@@ -124,8 +125,9 @@ def _events_state(existing: DataFrame, state_dir: str, chunks: list[str]) -> Dat
     if chunks:
         paths = [f"{state_dir}/delta/chunk={c}" for c in chunks]
         spark = existing.sparkSession
-        deltas = spark.read.schema(AGENT_EVENTS_CLEAN).parquet(*paths)
-        out = out.unionByName(deltas.select(*CLEAN_COLUMNS))
+        reader = spark.read.schema(AGENT_EVENTS_CLEAN).option("basePath", f"{state_dir}/delta")
+        deltas = reader.parquet(*paths).select(*CLEAN_COLUMNS)
+        out = out.unionByName(deltas)
     return out
 
 

@@ -14,16 +14,13 @@ from pyspark.sql import functions as F
 from weekwise.plans import calendar as cal_plan
 from weekwise.plans import loads, report
 from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC, DIM_CALENDAR, WBR_REPORT
-from weekwise.sources.tables import read_path, write_snapshot
+from weekwise.sources.tables import read_path, table_exists, write_snapshot
 
 
 def ensure_calendar(spark: SparkSession, path: str) -> DataFrame:
     """The calendar table at ``path``, written first if it does not exist yet."""
-    try:
+    if table_exists(spark, path):
         return read_path(spark, path, DIM_CALENDAR)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
     return write_snapshot(cal_plan.build_calendar(spark).orderBy("full_date").coalesce(1), path, DIM_CALENDAR)
 
 

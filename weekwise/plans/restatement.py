@@ -32,7 +32,8 @@ from weekwise.functions.numbers import INT, rate_pct
 from weekwise.operators.merge import first_per_key, new_keys_only
 from weekwise.plans.loads import clean_event_rows
 from weekwise.plans.report import SERIES_KEY, report_from_comparisons, weekly_comparisons
-from weekwise.schemas import EVENT_KEY
+from weekwise.schemas import EVENT_KEY, RESTATEMENT
+from weekwise.sources.tables import read_path, table_exists
 
 WEEK_MICROS = 7 * D.MICROS_PER_DAY
 
@@ -124,26 +125,40 @@ def _deltas(ev: DataFrame, amounts: DataFrame) -> DataFrame:
     )
 
 
-def restated_series(
+def load_state(
+    raw_events: DataFrame, clean: DataFrame, raw_loc: DataFrame, loc: DataFrame, first_sunday: str, last_sunday: str
+) -> tuple[DataFrame, DataFrame]:
+    """The state after every Sunday in compact form.
+
+    Returns (events, amounts): the event rows of the state tagged with the
+    index of the Sunday that added them (-1: stored before the first Sunday),
+    and per job the stored transformation amount after each Sunday that changed
+    it. The state after Sunday ``k`` is every row tagged ``k`` or less.
+    """
+    last_index = len(sundays(first_sunday, last_sunday)) - 1
+    return (
+        _event_loads(raw_events, clean, first_sunday, last_index),
+        _transformation_amounts(raw_loc, loc, first_sunday, last_index),
+    )
+
+
+def series_from_state(
     cal: DataFrame,
-    raw_events: DataFrame,
-    clean: DataFrame,
-    raw_loc: DataFrame,
-    loc: DataFrame,
+    events: DataFrame,
+    amounts: DataFrame,
     first_sunday: str,
     last_sunday: str,
     min_week_id: int = 202401,
+    indexes: list[int] | None = None,
 ) -> DataFrame:
-    """Weekly KPI series as of every Sunday: one row per (as_of, week_id, year)."""
+    """Weekly KPI series as of the Sundays ``indexes`` (all by default), from :func:`load_state`."""
     days = sundays(first_sunday, last_sunday)
     last_index = len(days) - 1
     spine = cal.where((F.col("week_id") >= min_week_id) & (F.col("week_end_date") < F.lit(days[-1]))).select(
         "date_key", "week_id", "year", "week_start_date", "week_end_date"
     )
-    ev = _event_loads(raw_events, clean, first_sunday, last_index).join(
-        F.broadcast(spine.select("date_key", *SERIES_KEY)), "date_key"
-    )
-    deltas = _deltas(ev, _transformation_amounts(raw_loc, loc, first_sunday, last_index))
+    ev = events.join(F.broadcast(spine.select("date_key", *SERIES_KEY)), "date_key")
+    deltas = _deltas(ev, amounts)
     since = F.datediff("week_end_date", F.lit(first_sunday).cast("date"))
     first_k = F.greatest(F.floor(since / 7).cast("int") + 1, F.lit(0))
     grid = (
@@ -167,6 +182,8 @@ def restated_series(
         F.sum("d_loc").over(w).cast(INT).alias("loc_transformed"),
     )
     first = date.fromisoformat(first_sunday)
+    if indexes is not None:
+        running = running.where(F.col("k").isin(indexes))
     return running.where(F.col("kind") == 1).select(
         F.date_add(F.lit(first), (F.col("k") * 7).cast("int")).alias("as_of"),
         *SERIES_KEY,
@@ -189,7 +206,57 @@ def restatement_history(
     min_week_id: int = 202401,
 ) -> DataFrame:
     """Every Sunday's long-format review, each row tagged with its ``as_of`` Sunday."""
-    series = restated_series(cal, raw_events, clean, raw_loc, loc, first_sunday, last_sunday, min_week_id)
+    events, amounts = load_state(raw_events, clean, raw_loc, loc, first_sunday, last_sunday)
+    return reports_from_state(cal, events, amounts, first_sunday, last_sunday, min_week_id)
+
+
+def reports_from_state(
+    cal: DataFrame,
+    events: DataFrame,
+    amounts: DataFrame,
+    first_sunday: str,
+    last_sunday: str,
+    min_week_id: int = 202401,
+    indexes: list[int] | None = None,
+) -> DataFrame:
+    series = series_from_state(cal, events, amounts, first_sunday, last_sunday, min_week_id, indexes)
     cmp = weekly_comparisons(series, by=["as_of"])
     spine = cal.where(F.col("week_id") >= min_week_id).select("week_id", F.col("week_start_date").alias("week_start"))
     return report_from_comparisons(cmp, spine, by=["as_of"])
+
+
+def restatement_run(
+    cal: DataFrame,
+    raw_events: DataFrame,
+    clean: DataFrame,
+    raw_loc: DataFrame,
+    loc: DataFrame,
+    first_sunday: str,
+    last_sunday: str,
+    work: str,
+    min_week_id: int = 202401,
+    sundays_per_job: int | None = None,
+) -> DataFrame:
+    """The restatement history kept in ``work`` so that a stopped run resumes.
+
+    The per-Sunday state (:func:`load_state`) is written once; each job then
+    reports a group of Sundays and appends them as ``as_of`` folders, and a
+    restart reports only the Sundays without a folder yet.
+    """
+    spark = raw_events.sparkSession
+    ev_path, amt_path, rep_path = f"{work}/event_state", f"{work}/amount_state", f"{work}/reports"
+    if not table_exists(spark, amt_path):
+        events, amounts = load_state(raw_events, clean, raw_loc, loc, first_sunday, last_sunday)
+        events.write.mode("overwrite").parquet(ev_path)
+        amounts.write.mode("overwrite").parquet(amt_path)
+    events, amounts = spark.read.parquet(ev_path), spark.read.parquet(amt_path)
+    days = sundays(first_sunday, last_sunday)
+    done = set()
+    if table_exists(spark, rep_path):
+        done = {r.as_of for r in spark.read.parquet(rep_path).select("as_of").distinct().collect()}
+    pending = [k for k, d in enumerate(days) if d not in done]
+    step = sundays_per_job or len(pending) or 1
+    for i in range(0, len(pending), step):
+        part = reports_from_state(cal, events, amounts, first_sunday, last_sunday, min_week_id, pending[i : i + step])
+        part.write.mode("append").partitionBy("as_of").parquet(rep_path)
+    return read_path(spark, rep_path, RESTATEMENT)

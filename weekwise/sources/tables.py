@@ -31,6 +31,17 @@ def read_path(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written state: ``spark.checkpoint.dir``."""
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
@@ -110,12 +121,8 @@ def with_lineage(df: DataFrame, ingested_at=None, source_file: str | None = None
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``, created empty with ``schema`` first if it does not exist."""
-    try:
-        return read_path(spark, path, schema)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+    if not table_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
     return read_path(spark, path, schema)
 
 

@@ -15,7 +15,7 @@ from weekwise.plans import calendar as cal_plan
 from weekwise.plans import accounts, audits, errors, jobs, layout, loads, meters, report, sketches
 from weekwise.plans import incremental, landing_jobs, models, refresh, restatement
 from weekwise.sources import landing
-from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC, RESTATEMENT
+from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC
 from weekwise.sources.tables import new_run_dir, read_table, write_snapshot
 
 # Reporting cut-off and first reporting week of the bundled tables' reviews.
@@ -384,8 +384,8 @@ def weekly_kpi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review as published each Sunday from 2024-01-14 to the reporting cut-off, with late data restating weeks."""
     raw, clean, rloc, loc = _tables(spark, data_dir, "raw_agent_events", "agent_events_clean", "raw_agent_loc", "agent_loc")
-    out = restatement.restatement_history(_calendar(spark), raw, clean, rloc, loc, "2024-01-14", REPORT_AS_OF, MIN_WEEK_ID)
-    return write_snapshot(out, new_run_dir(spark, "restatement_history"), RESTATEMENT, partition_by=None)
+    work = new_run_dir(spark, "restatement_history")
+    return restatement.restatement_run(_calendar(spark), raw, clean, rloc, loc, "2024-01-14", REPORT_AS_OF, work, MIN_WEEK_ID)
 
 
 def loc_basis_gap(spark: SparkSession, data_dir: str) -> DataFrame:
