@@ -63,7 +63,10 @@ def test_by_agent_type_equals_report_on_each_group(spark, sf_small):
     events = read_table(spark, sf_small, "agent_events_clean")
     loc = read_table(spark, sf_small, "agent_loc")
     cal = build_calendar(spark)
-    t = "analysis"
-    alone = report.wbr_report(cal, events.where(F.col("agent_type") == t), loc, tasks.REPORT_AS_OF, tasks.MIN_WEEK_ID)
-    mine = grouped.where(F.col("agent_type") == t).drop("agent_type")
-    assert rows_of(tuple(r) for r in mine.collect()) == rows_of(tuple(r) for r in alone.collect())
+    groups = [r.agent_type for r in grouped.select("agent_type").distinct().collect()]
+    assert None in groups and "analysis" in groups
+    for t in groups:
+        match = F.col("agent_type").isNull() if t is None else F.col("agent_type") == t
+        alone = report.wbr_report(cal, events.where(match), loc, tasks.REPORT_AS_OF, tasks.MIN_WEEK_ID)
+        mine = grouped.where(match).drop("agent_type")
+        assert rows_of(tuple(r) for r in mine.collect()) == rows_of(tuple(r) for r in alone.collect()), t
