@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from weekwise.functions.numbers import INT, TENTHS, in_thousands, rate_pct
 from weekwise.operators import compare as C
 from weekwise.operators.aggregates import count_distinct_if, sum_if
-from weekwise.operators.joins import attach_loc, attach_week_start, on_spine
+from weekwise.operators.joins import attach_loc, attach_week_start, join_null_safe, on_spine
 from weekwise.plans.calendar import completed_weeks
 
 SERIES_KEY = ("week_id", "year")
@@ -131,7 +131,10 @@ def weekly_metrics(
     )
     groups = ev.select(*by).distinct() if by else None
     grid = _series_grid(spine, groups)
-    out = grid.join(jobs, row_key, "left").join(accounts, row_key, "left")
+    if by:
+        out = join_null_safe(join_null_safe(grid, jobs, row_key), accounts, row_key)
+    else:
+        out = grid.join(jobs, row_key, "left").join(accounts, row_key, "left")
     started = F.coalesce(F.col("jobs_started"), F.lit(0)).cast("bigint")
     completed = F.coalesce(F.col("jobs_completed"), F.lit(0)).cast("bigint")
     return out.select(
