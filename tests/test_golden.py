@@ -13,6 +13,10 @@ from weekwise.plans import calendar as cal_plan
 from weekwise.plans import loads, report
 
 
+def _dec(s):
+    return None if s is None else Decimal(s)
+
+
 def test_event_cleaning(spark):
     raw = R.raw_events(spark, R.G1)
     out = loads.load_events(R.empty_clean(spark), raw)
@@ -97,13 +101,12 @@ def test_windows_across_new_year(spark):
         C.trailing_pct("v", w).alias("t4w_pct"),
         C.to_date_sum("v", C.to_date_window()).alias("ytd"),
     ).orderBy("week_id", "year")
-    dec = lambda s: None if s is None else Decimal(s)
     expected = [
         (None, 16, None, 16), ("6.3", 33, None, 33), ("-100.0", 33, None, 33), (None, 36, None, 36),
         ("33.3", 24, "50.0", 4), ("150.0", 17, "-48.5", 14), ("100.0", 37, "12.1", 34), ("-25.0", 49, "36.1", 49),
     ]
     got = [(r.t1w_pct, r.t4w, r.t4w_pct, r.ytd) for r in out.collect()]
-    assert got == [(dec(a), b, dec(c), d) for a, b, c, d in expected]
+    assert got == [(_dec(a), b, _dec(c), d) for a, b, c, d in expected]
 
 
 def test_rounding_edges(spark):
@@ -120,7 +123,6 @@ def test_whole_report(spark):
     cal = cal_plan.build_calendar(spark)
     out = report.wbr_report(cal, events, loc, as_of="2024-01-28")
     got = {(r.week_id, r.metric_type): (r.t1w, r.t1w_pct, r.t4w, r.ytd) for r in out.collect()}
-    d = lambda s: None if s is None else Decimal(s)
     expected = {
         (202403, "active_account"): ("0.0", "-100.0", None, "3.0"),
         (202403, "job_completed"): ("0.0", "-100.0", "1.0", "1.0"),
@@ -135,7 +137,7 @@ def test_whole_report(spark):
         (202401, "job_started"): ("1.0", None, "1.0", "1.0"),
         (202401, "loc"): ("5.0", None, "5.0", "5.0"),
     }
-    assert got == {k: tuple(d(x) for x in v) for k, v in expected.items()}
+    assert got == {k: tuple(_dec(x) for x in v) for k, v in expected.items()}
     assert all(r.t4w_pct is None and r.ytd_pct is None for r in out.collect())
     assert {r.week_id for r in report.wbr_report(cal, events, loc, as_of="2024-01-27").collect()} == {202401, 202402}
 

@@ -38,7 +38,10 @@ def test_insert_if_absent_paths_agree(spark):
     split = insert_if_absent(target, batch, ["k", "j"], [F.col("rid")])
     single = insert_if_absent(target, batch, ["k", "j"], [F.col("rid")], row_id="rid")
     safe = insert_if_absent(target, batch, ["k", "j"], [F.col("rid")], null_safe=True)
-    key = lambda r: (r.k or "", r.j, r.p)
+
+    def key(r):
+        return (r.k or "", r.j, r.p)
+
     assert sorted(split.collect(), key=key) == sorted(single.collect(), key=key)
     assert sorted(r.p for r in split.collect()) == ["new", "nullkey", "nullkey2", "x", "y"]
     assert sorted(r.p for r in safe.collect()) == ["new", "x", "y"]

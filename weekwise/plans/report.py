@@ -35,7 +35,6 @@ from weekwise.operators.joins import attach_loc, attach_week_start, join_null_sa
 from weekwise.plans.calendar import completed_weeks
 
 SERIES_KEY = ("week_id", "year")
-METRIC_TYPES = ("job_started", "job_completed", "active_account", "loc")
 
 
 def report_spine(

@@ -9,7 +9,6 @@ Run one from the command line with ``python -m weekwise TASK DATA_DIR``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weekwise.plans import calendar as cal_plan
 from weekwise.plans import accounts, audits, errors, jobs, layout, loads, meters, report, sketches
