@@ -53,10 +53,12 @@ def _nz(c: str) -> Column:
 def account_history_before(events: DataFrame, points: DataFrame, account: str, day: str) -> DataFrame:
     """Per row of ``points`` (with ``account`` and a cut-off date ``day``), the account's activity on earlier days.
 
-    Account events are first reduced to one row per (account, day); prediction
-    points are merged into that daily series and running sums give the totals
-    of all days strictly before each point. The window per account holds at most
-    one row per day plus its points, whatever the account's event volume.
+    Account events are first reduced to one row per (account, day) and the
+    points to their distinct (account, day) pairs; running sums over the union
+    give, for each such pair, the totals of all days strictly before it. The
+    window per account therefore holds at most two rows per calendar day,
+    however many events or jobs the account has, and the totals are joined back
+    to the points on (account, day).
     """
     daily = (
         events.where(F.col(account).isNotNull())
@@ -69,18 +71,18 @@ def account_history_before(events: DataFrame, points: DataFrame, account: str, d
         )
         .withColumn("kind", F.lit(1))
     )
-    marks = points.select(account, day, "job_id").withColumn("kind", F.lit(0))
+    marks = points.select(account, day).distinct().withColumn("kind", F.lit(0))
     rows = daily.unionByName(marks, allowMissingColumns=True)
     w = Window.partitionBy(account).orderBy(day, "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = rows.select(
-        "job_id",
+    totals = rows.select(
+        account,
         "kind",
         day,
         *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"acct_{c[2:]}") for c in ("d_events", "d_starts", "d_completes", "d_errors")],
         F.count(F.when(F.col("kind") == 1, 1)).over(w).alias("acct_days"),
         F.min(F.when(F.col("kind") == 1, F.col(day))).over(w).alias("acct_first_day"),
-    )
-    return hist.where(F.col("kind") == 0).drop("kind")
+    ).where(F.col("kind") == 0).drop("kind")
+    return points.select("job_id", account, day).join(totals, [account, day])
 
 
 def job_completion_features(raw_events: DataFrame, horizon_minutes: int = 60) -> DataFrame:
@@ -138,7 +140,7 @@ def job_completion_features(raw_events: DataFrame, horizon_minutes: int = 60) ->
     base = jobs.join(acct, "job_id", "left").join(first_hour, "job_id", "left")
     points = base.select("job_id", "account_id", F.to_date("first_start_at").alias("day"))
     hist = account_history_before(ev, points.where(F.col("account_id").isNotNull()), "account_id", "day")
-    out = base.join(hist.drop("day"), "job_id", "left").select(
+    out = base.join(hist.drop("day", "account_id"), "job_id", "left").select(
         "job_id",
         "first_start_at",
         F.col("any_complete").cast("double").alias("label"),
