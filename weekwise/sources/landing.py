@@ -140,11 +140,16 @@ def land_event_lines(classified: DataFrame, start_id: int, ingested_at: datetime
         F.col("ts").alias("event_timestamp"),
         "job_event_name",
         "error",
-        F.lit(ingested_at).cast("timestamp_ntz").alias("ingested_at"),
+        _stamp(ingested_at).alias("ingested_at"),
         "source_file",
     )
 
 
+def _stamp(moment: datetime) -> Column:
+    """A zone-less timestamp literal with exactly this wall-clock time, whatever the session zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def land_loc_lines(classified: DataFrame, start_id: int, ingested_at: datetime) -> DataFrame:
     """Valid meter lines as raw reading rows with new ids from ``start_id``."""
     valid = classified.where(F.col("reason").isNull())
@@ -156,7 +161,7 @@ def land_loc_lines(classified: DataFrame, start_id: int, ingested_at: datetime)
         "agent_type",
         F.col("amount").alias("metered_amount"),
         F.col("ts").alias("event_timestamp"),
-        F.lit(ingested_at).cast("timestamp_ntz").alias("ingested_at"),
+        _stamp(ingested_at).alias("ingested_at"),
         "source_file",
     )
 

@@ -110,7 +110,7 @@ def with_lineage(df: DataFrame, ingested_at=None, source_file: str | None = None
     """
     from pyspark.sql import functions as F
 
-    stamp = F.localtimestamp() if ingested_at is None else F.lit(ingested_at).cast("timestamp_ntz")
+    stamp = F.localtimestamp() if ingested_at is None else F.lit(str(ingested_at)).cast("timestamp_ntz")
     out = df.withColumn("ingested_at", F.coalesce(F.col("ingested_at"), stamp) if "ingested_at" in df.columns else stamp)
     if source_file is not None:
         return out.withColumn("source_file", F.lit(source_file))
