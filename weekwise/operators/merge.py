@@ -87,6 +87,7 @@ def new_keys_only(
     order_by: Sequence[Column],
     null_safe: bool = False,
     row_id: str | None = None,
+    prune_on: str | None = None,
 ) -> DataFrame:
     """The batch rows that :func:`insert_if_absent` would add, with all batch columns.
 
@@ -94,8 +95,17 @@ def new_keys_only(
     part forms a group of its own in the same dedup window and can never match
     in the anti-join, so the batch is read once; otherwise such rows are split
     off and added separately.
+
+    ``prune_on`` names a column of both tables that equal keys always share (for
+    events, the date of the key's timestamp). The stored keys are first cut to
+    the values present in the batch with a broadcast semi-join, so a small batch
+    against a long history shuffles only the stored rows of its own days. The
+    column's distinct values in a batch must be few (days, not rows).
     """
-    target_keys = target.select(*key)
+    target_keys = target.select(*key, *([prune_on] if prune_on else []))
+    if prune_on:
+        present = batch.select(prune_on).distinct()
+        target_keys = target_keys.join(F.broadcast(present), prune_on, "left_semi").select(*key)
     if null_safe:
         b = first_per_key(batch, key, order_by).alias("b")
         tk = target_keys.alias("t")
