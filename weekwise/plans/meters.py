@@ -65,3 +65,32 @@ def loc_quantiles_approx(raw_loc: DataFrame, accuracy: int = 10000) -> DataFrame
             F.col("q")[2].cast("bigint").alias("approx_p99"),
         )
     )
+
+
+def meter_event_reconciliation(raw_loc: DataFrame, events: DataFrame) -> DataFrame:
+    """Jobs whose meter readings fall outside the span of the job's events.
+
+    Per non-NULL job with cleaned events, readings (NULL amounts included)
+    before the job's first event or after its last event are counted, for
+    example a meter still running on a finished job or clock faults on one
+    side. Only jobs with at least one such reading are listed.
+    """
+    span = (
+        events.where(F.col("job_id").isNotNull())
+        .groupBy("job_id")
+        .agg(F.min("event_timestamp").alias("first_event_at"), F.max("event_timestamp").alias("last_event_at"))
+    )
+    ts = F.col("event_timestamp")
+    per_job = (
+        raw_loc.where(F.col("job_id").isNotNull())
+        .join(span, "job_id")
+        .groupBy("job_id", "first_event_at", "last_event_at")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.count_if(ts < F.col("first_event_at")).alias("before_first_event"),
+            F.count_if(ts > F.col("last_event_at")).alias("after_last_event"),
+            F.min(ts).alias("first_reading_at"),
+            F.max(ts).alias("last_reading_at"),
+        )
+    )
+    return per_job.where((F.col("before_first_event") > 0) | (F.col("after_last_event") > 0))

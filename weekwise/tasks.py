@@ -395,3 +395,9 @@ def loc_basis_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_funnel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly job funnel: jobs by week of first event, created, started, completed, failed."""
     return jobs.job_funnel_weekly(_calendar(spark), _events(spark, data_dir))
+
+
+def meter_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs with meter readings before their first or after their last cleaned event."""
+    rloc, events = _tables(spark, data_dir, "raw_agent_loc", "agent_events_clean")
+    return meters.meter_event_reconciliation(rloc, events)
