@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekwise.llm import mixing, repeated_passages, top_scores, url_rules
+from weekwise.llm import mixing, near_duplicates, repeated_passages, top_scores, url_rules
 from weekwise.sources.tables import new_run_dir, table_path
 
 #: URL rules: host, path, verdict.
@@ -36,6 +36,11 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("id", "vec_id")
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies (Jaccard likeness of five-word n-grams of 0.8 or more) and number of links."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents"), saved)
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources, weighted 3, 1, 2 in turn and 1.5 times as long as the corpus, takes of each document."""
     sized = saved(
