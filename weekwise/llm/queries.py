@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekwise.llm import mixing, near_duplicates, repeated_passages, top_scores, url_rules
+from weekwise.llm import mixing, near_duplicates, repeated_passages, text_scores, top_scores, url_rules
 from weekwise.sources.tables import new_run_dir, table_path
 
 #: URL rules: host, path, verdict.
@@ -69,3 +69,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under a language model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return text_scores.score_texts(read(spark, data_dir, "documents"), held_out, saved)

@@ -18,29 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekwise.llm.words import CHUNK_BYTES, pack, sequence_hashes, unpack, within_texts, word_hashes
+from weekwise.llm.words import CHUNK_BYTES, among, cut, pack, sequence_hashes, texts_of, unpack, within_texts, word_hashes
 
 WINDOW = 35  # words
 BUCKET_BYTES = 32 << 20  # text whose windows one task compares
 
 
-def _texts(table: pa.Table, text: str) -> list[bytes]:
-    return table.column(text).cast(pa.binary()).fill_null(b"").to_pylist()
-
-
 def _recurring(ordered: np.ndarray) -> np.ndarray:
     """The distinct values that a sorted array holds at least twice."""
     again = ordered[1:][ordered[1:] == ordered[:-1]]
     return again[np.concatenate(([True], again[1:] != again[:-1]))] if len(again) else again
 
 
-def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Which values a sorted array holds."""
-    if not len(ordered):
-        return np.zeros(len(values), bool)
-    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
-
-
 def _phrase_hits(words: list[bytes], counts: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
     """Where the phrases of the passages that begin at ``starts`` occur among the words of all texts.
 
@@ -74,7 +63,7 @@ def recurring_words(texts: list[bytes], confirmed: np.ndarray, window: int) -> t
     if len(confirmed):
         digests = sequence_hashes(hashes, window)
         inside = within_texts(counts, window)
-        seen = np.flatnonzero(inside & _among(digests, confirmed))
+        seen = np.flatnonzero(inside & among(digests, confirmed))
         order = np.argsort(digests[seen], kind="stable")
         first = np.concatenate(([True], np.diff(digests[seen][order]) != 0))[: len(order)]
         hits = _phrase_hits(words, counts, np.sort(seen[order[first]]), window)
@@ -82,7 +71,7 @@ def recurring_words(texts: list[bytes], confirmed: np.ndarray, window: int) -> t
         np.add.at(named, np.maximum(hits - (window + 1) // 2 + 1, 0), 1)
         np.add.at(named, hits + 1, -1)
         windows = np.flatnonzero(np.cumsum(named)[: len(digests)] > 0)
-        windows = windows[inside[windows] & _among(digests[windows], confirmed)]
+        windows = windows[inside[windows] & among(digests[windows], confirmed)]
         edges = np.zeros(len(words) + 1, np.int32)
         edges[: len(digests)][windows] += 1
         np.subtract.at(edges, windows + window, 1)
@@ -107,11 +96,10 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     dealt = docs.withColumn(shard, F.pmod(F.xxhash64(id), F.lit(shards)))
 
     def send(table: pa.Table) -> pa.Table:
-        hashes, counts = word_hashes(_texts(table, text))
+        hashes, counts = word_hashes(texts_of(table, text))
         found = np.sort(sequence_hashes(hashes, window)[within_texts(counts, window)])
         found = found[np.concatenate((np.ones(min(2, len(found)), bool), found[2:] != found[:-2]))]  # at most twice
-        cuts = np.searchsorted(found, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
-        parts = [(k, pack(part)) for k, part in enumerate(np.split(found, cuts)) if len(part)]
+        parts = [(k, pack(found[part])) for k, part in cut(found, bits)]
         own = table.column(shard)[0].as_py()
         return pa.table(
             {"bucket": pa.array([k for k, _ in parts], pa.int32()), shard: pa.array([own] * len(parts), pa.int64()), "hashes": pa.array([p for _, p in parts], pa.binary())}
@@ -120,14 +108,14 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     def confirm(table: pa.Table) -> pa.Table:
         sent = [unpack(x) for x in table.column("hashes").to_pylist()]
         twice = _recurring(np.sort(np.concatenate(sent)))
-        out = [pack(twice[_among(twice, own)]) for own in sent]
+        out = [pack(twice[among(twice, own)]) for own in sent]
         return pa.table({shard: table.column(shard), "hashes": pa.array(out, pa.binary())})
 
     columns = [c for c in dealt.columns if c != shard]
     schema = dealt.drop(shard).schema.add("n_words", "long").add("n_removed", "long")
 
     def remove(table: pa.Table, confirmations: pa.Table) -> pa.Table:
-        texts = _texts(table, text)
+        texts = texts_of(table, text)
         confirmed = np.sort(np.concatenate([np.zeros(0, np.uint64), *map(unpack, confirmations.column("hashes").to_pylist())]))
         words, counts, covered = recurring_words(texts, confirmed, window)
         removed, kept, at = [], [], 0

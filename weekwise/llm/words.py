@@ -112,3 +112,21 @@ def pack(values: np.ndarray) -> bytes:
 
 def unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
+def texts_of(table: pa.Table, text: str) -> list[bytes]:
+    """A text column as UTF-8, null as empty."""
+    return table.column(text).cast(pa.binary()).fill_null(b"").to_pylist()
+
+
+def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values a sorted array holds."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
+def cut(ordered: np.ndarray, bits: int) -> list[tuple[int, slice]]:
+    """The parts of sorted 64-bit values that agree in their first ``bits`` bits: those bits, and where the part lies."""
+    edges = np.searchsorted(ordered, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist() if bits else []
+    return [(k, slice(a, b)) for k, (a, b) in enumerate(zip([0, *edges], [*edges, len(ordered)])) if a < b]
