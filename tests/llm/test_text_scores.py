@@ -42,9 +42,12 @@ def test_next_symbols_sum_to_one_and_the_longest_context_counts(spark):
     model = suffix_tree_model.fit(df, gain=2.0)
     table = model.scores.reshape(-1, suffix_tree_model.SYMBOLS)
     assert len(table) > 20 and np.power(10.0, table).sum(axis=1) == pytest.approx(1, abs=1e-3)
-    one, two, both = model.log10([b"the", b"an", b"the an"])
-    assert one < 0 and both < min(one, two)
-    assert model.log10([b"the an", b"", b"the an"])[[0, 2]] == pytest.approx(both)
+    unseen = [t.encode() for t in texts(260)[200:]]
+    plain = suffix_tree_model.SuffixTree(model.table, np.power(10.0, table[0]), [])
+    assert model.log10(unseen).sum() > 0.8 * plain.log10(unseen).sum()
+    the, end = model.log10([b"the"])
+    assert model.log10([b"the an", b"", b"THE\tan"]) == pytest.approx([the, *(rest := model.log10([b"the an"])[1:]), *model.log10([b""]), the, *rest])
+    assert max(the, end) < 0
 
 
 def test_tables_without_training_rows(spark):

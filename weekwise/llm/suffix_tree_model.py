@@ -1,6 +1,6 @@
 """A language model of texts: a probabilistic suffix tree over characters.
 
-A text is taken as its words in lower case (A-Z only), one space between them and an end symbol. The tree holds contexts of
+A text is taken as its words in lower case (A-Z only), each followed by a space, and an end symbol. The tree holds contexts of
 up to five symbols. A context stays if it is frequent enough and if its next symbols differ enough from those of
 the context one symbol shorter; contexts it ends in stay with it. Each context's distribution is smoothed with
 that of the shorter one. A symbol is scored by the longest context in the tree that the text before it ends in.
@@ -23,23 +23,23 @@ from weekwise.llm.words import chunks
 
 DEPTH, DIRECT = 5, 3  # symbols in a context; in one that is looked up at once
 BITS, SYMBOLS = 6, 64
-PAD, END, OTHER = 0, 1, 2  # before the text, after it, and any byte that has no symbol of its own
+PAD, END, OTHER, SPACE = 0, 1, 2, 3  # before the text, after it, any byte that has no symbol of its own, after a word
 OTHER_BYTES = 190  # byte values that share OTHER
 COUNT_BITS = 64 - BITS * (DEPTH + 1)
 
 
 def normal(text: bytes) -> bytes:
-    return b" ".join(text.lower().split())
+    return b" ".join([*text.lower().split(), b""])
 
 
 def symbol_table(byte_counts: np.ndarray) -> np.ndarray:
-    """The symbol of each byte value: one each for the commonest; END for the line break, PAD for the vertical tab."""
+    """The symbol of each byte value: one each for the commonest; END is the line break, PAD the vertical tab."""
     table = np.full(256, OTHER, np.uint8)
     counts = byte_counts.copy()
-    counts[[10, 11]] = 0
-    common = np.argsort(-counts, kind="stable")[: SYMBOLS - 3]
-    table[common] = np.arange(3, SYMBOLS)
-    table[10], table[11] = END, PAD
+    counts[[10, 11, 32]] = -1
+    common = np.argsort(-counts, kind="stable")[: SYMBOLS - 4]
+    table[common] = np.arange(4, SYMBOLS)
+    table[[10, 11, 32]] = END, PAD, SPACE
     return table
 
 
@@ -114,9 +114,8 @@ class SuffixTree:
                 self.deeper[depth - 1 - DIRECT][parent * SYMBOLS + (context >> BITS * (depth - 1))] = i
 
     def log10(self, texts: list[bytes]) -> np.ndarray:
-        """The log10 probability of each text, its end included."""
-        texts = [normal(t) for t in texts]
-        symbols, context = _stream(texts, self.table)
+        """The log10 probability of each word of each text and of the text's end, given what stands before."""
+        symbols, context = _stream([normal(t) for t in texts], self.table)
         state = self.direct.ravel()[context & np.uint32((1 << BITS * DIRECT) - 1)]
         for k, children in enumerate(self.deeper, DIRECT):
             child = children[state * SYMBOLS + ((context >> np.uint32(BITS * k)) & np.uint32(SYMBOLS - 1)).astype(np.int32)]
@@ -124,8 +123,8 @@ class SuffixTree:
         scores = self.scores[state * SYMBOLS + symbols].astype(np.float64)
         scores[symbols == PAD] = 0
         scores[symbols == OTHER] -= np.log10(OTHER_BYTES)
-        starts = np.cumsum([0] + [len(t) + 1 + DEPTH for t in texts[:-1]])
-        return np.add.reduceat(scores, starts)
+        ends = np.flatnonzero((symbols == SPACE) | (symbols == END))
+        return np.add.reduceat(scores, np.concatenate(([0], ends[:-1] + 1)))
 
 
 def fit(docs: DataFrame, text: str = "text", share: float = 1e-6, gain: float = 20.0) -> SuffixTree:

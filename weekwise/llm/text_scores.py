@@ -1,4 +1,10 @@
-"""Scoring texts by a language model learned from part of them, beside a word-frequency baseline."""
+"""Scoring texts by a language model learned from part of them, beside a word-frequency baseline.
+
+The model gives a token its frequency in training, smoothed with its spelling: (c + max(V p, 1)) / (N + V + 1), where p is
+the probability of its characters in the suffix tree. So common words count as words, and rare or new ones by how
+likely they are spelled. The floor of one count is the baseline's own: both give every new word at least that, so both sum to
+more than 1 over all conceivable words and can be compared.
+"""
 
 from __future__ import annotations
 
@@ -79,18 +85,19 @@ def score_texts(docs: DataFrame, held_out: Column, save: Callable[[DataFrame, st
         order = np.argsort(words)
         n = np.frombuffer(b"".join(counts.column("counts").to_pylist()), np.int64)[order]
         seen = n[np.searchsorted(words[order], hashes)] if len(words) else np.zeros(0, np.int64)
-        stops = np.cumsum(lengths)
-        sums = lambda x: np.diff(np.concatenate(([0], np.cumsum(x)))[np.concatenate(([0], stops))])
-        base = sums(np.log10(seen + 1.0)) + np.log10(ends + 1.0) - (lengths + 1) * np.log10(tokens + distinct + 1.0)
+        stops = np.cumsum(lengths + 1) - 1  # after each text's words comes its end
+        seen = np.insert(seen, np.cumsum(lengths), ends)
+        sums = lambda x: np.add.reduceat(x, np.concatenate(([0], stops[:-1] + 1)))
+        spelled = np.power(10.0, np.maximum(model.value.log10(texts), -300))
         return pa.table(
             {
                 "id": table.column("id"),
                 "held_out": table.column("held_out"),
                 "n_tokens": pa.array(lengths + 1, pa.int64()),
-                "n_known": pa.array(sums(seen > 0) + (ends > 0), pa.int64()),
+                "n_known": pa.array(sums((seen > 0).astype(np.int64)), pa.int64()),
                 "train_tokens": pa.array(np.full(len(texts), tokens), pa.int64()),
-                "base_score": base,
-                "score": model.value.log10(texts),
+                "base_score": sums(np.log10((seen + 1) / (tokens + distinct + 1))),
+                "score": sums(np.log10((seen + np.maximum(distinct * spelled, 1)) / (tokens + distinct + 1))),
             }
         )
 
