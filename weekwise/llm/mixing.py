@@ -136,3 +136,29 @@ def mix_sources(
         )
     )
     return slots.join(stretches, ["source_number", "block"]).select("shard", "source_number", "slot", "doc_id", "first_word", "words")
+
+
+def stretches_of(docs: DataFrame, mix: DataFrame, text: str = "text") -> DataFrame:
+    """The documents' rows as the mix takes them: each drawn run of consecutive words is a row, with its own white space.
+
+    Stretches that follow each other in a document and were drawn equally often become one, and are then repeated as
+    often as they were drawn. Documents that the mix doesn't take aren't returned.
+    """
+    drawn = mix.groupBy("doc_id", "first_word", "words").agg(F.count("*").alias("times"))
+    by_document = drawn.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("first_word", "words", "times"))).alias("drawn_"))
+
+    def joined(runs: Column, x: Column) -> Column:
+        last = F.element_at(runs, -1)
+        follows = (F.size(runs) > 0) & (last["first_word"] + last["words"] == x["first_word"]) & (last["times"] == x["times"])
+        longer = F.struct(last["first_word"].alias("first_word"), (last["words"] + x["words"]).alias("words"), last["times"].alias("times"))
+        return F.when(follows, F.concat(F.slice(runs, 1, F.size(runs) - 1), F.array(longer))).otherwise(F.concat(runs, F.array(x)))
+
+    runs = F.aggregate("drawn_", F.expr("cast(array() as array<struct<first_word:bigint,words:bigint,times:bigint>>)"), joined)
+    words = F.regexp_extract_all(text, F.lit(r"([^\x20\x09-\x0D]+[\x20\x09-\x0D]*)"), 1)
+    cut = docs.join(by_document.select("doc_id", runs.alias("drawn_")), "doc_id").withColumn("words_", words)
+    texts = F.transform(
+        "drawn_",
+        lambda r: F.struct(F.array_join(F.slice("words_", (r["first_word"] + 1).cast("int"), r["words"].cast("int")), "").alias("text"), r["times"].alias("times")),
+    )
+    rows = cut.withColumn("drawn_", F.explode(texts)).withColumn("words_", F.explode(F.expr("sequence(1L, drawn_.times)")))
+    return rows.withColumn(text, F.col("drawn_.text")).select(docs.columns)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekwise.llm import mixing, near_duplicates, repeated_passages, text_scores, top_scores, url_rules
+from weekwise.llm import languages, mixing, near_duplicates, repeated_passages, text_scores, top_scores, url_rules
+from weekwise.llm import pieces as sentence_pieces
 from weekwise.sources.tables import new_run_dir, table_path
 
 #: URL rules: host, path, verdict.
@@ -75,3 +78,32 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document under a language model learned from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return text_scores.score_texts(read(spark, data_dir, "documents"), held_out, saved)
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, from its text, its declared language and its address."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    host = url_rules.url_host(F.col("url"))
+    found = languages.identify(
+        pages,
+        languages.fit(read(spark, data_dir, "documents"), "doc_id"),
+        saved,
+        text=F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>", " "),
+        declared=F.lower(F.regexp_extract("html", r"""(?i)<html[^>]*\slang\s*=\s*["']?([a-z]+)""", 1)),
+        host=host,
+        suffix=F.substring_index(host, ".", -1),
+    )
+    return found.select("page_id", "url", "language", "confidence")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, and whether decoding them gives its text back."""
+    pieces = sentence_pieces.load(model or default_model())
+    encoded = sentence_pieces.encode(read(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")), pieces)
+    decoded = sentence_pieces.decode(encoded, pieces)
+    return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), (F.col("text") == F.col("decoded")).alias("restored"))
+
+
+def default_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
