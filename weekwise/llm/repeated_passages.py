@@ -132,6 +132,6 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
         out = {c: table.column(c) for c in columns} | {text: pa.array(kept, pa.string())}
         return pa.table(out | {"n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
 
-    asked = dealt.select(shard, text).groupBy(shard).applyInArrow(send, f"bucket int, {shard} long, hashes binary")
+    asked = dealt.groupBy(shard).applyInArrow(send, f"bucket int, {shard} long, hashes binary")
     confirmed = asked.groupBy("bucket").applyInArrow(confirm, f"{shard} long, hashes binary")
     return dealt.groupBy(shard).cogroup(confirmed.groupBy(shard)).applyInArrow(remove, schema)
