@@ -131,7 +131,7 @@ def encode(docs: DataFrame, pieces: Pieces, text: str = "text", column: str = "p
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def make(batches):
-        for batch, texts in chunks(batches, text, 4 << 20):
+        for batch, texts in chunks(batches, text):
             yield batch, shared.value.encode([t.decode() for t in texts])
 
     return _adding(docs, column, ArrayType(IntegerType()), make)

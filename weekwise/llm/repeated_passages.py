@@ -18,9 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekwise.llm.words import CHUNK_BYTES, among, cut, pack, sequence_hashes, texts_of, unpack, within_texts, word_hashes
+from weekwise.llm.words import among, cut, pack, sequence_hashes, texts_of, unpack, within_texts, word_hashes
 
 WINDOW = 35  # words
+SHARD_BYTES = 4 << 20  # text that one step of a task works on at once
 BUCKET_BYTES = 32 << 20  # text whose windows one task compares
 
 
@@ -88,7 +89,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     """
     docs = docs.drop(*({"n_words", "n_removed"} & set(docs.columns)))
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
-    shards = max(total // CHUNK_BYTES, 1)
+    shards = max(total // SHARD_BYTES, 1)
     bits = int(total // BUCKET_BYTES).bit_length()
     shard = "shard_"
     while shard in docs.columns:

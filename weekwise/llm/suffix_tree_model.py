@@ -24,6 +24,7 @@ from weekwise.llm.words import chunks
 DEPTH, DIRECT = 5, 3  # symbols in a context; in one that is looked up at once
 BITS, SYMBOLS = 6, 64
 PAD, END, OTHER, SPACE = 0, 1, 2, 3  # before the text, after it, any byte that has no symbol of its own, after a word
+AT_ONCE = 1 << 20  # bytes of text that are scored together
 OTHER_BYTES = 190  # byte values that share OTHER
 COUNT_BITS = 64 - BITS * (DEPTH + 1)
 
@@ -115,6 +116,11 @@ class SuffixTree:
 
     def log10(self, texts: list[bytes]) -> np.ndarray:
         """The log10 probability of each word of each text and of the text's end, given what stands before."""
+        sizes = np.cumsum([len(t) for t in texts]) // AT_ONCE
+        edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+        return np.concatenate([self._log10(texts[a:b]) for a, b in zip(edges[:-1], edges[1:])])
+
+    def _log10(self, texts: list[bytes]) -> np.ndarray:
         symbols, context = _stream([normal(t) for t in texts], self.table)
         state = self.direct.ravel()[context & np.uint32((1 << BITS * DIRECT) - 1)]
         for k, children in enumerate(self.deeper, DIRECT):

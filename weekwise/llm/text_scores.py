@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwise.llm import suffix_tree_model
-from weekwise.llm.words import CHUNK_BYTES, cut, pack, texts_of, unpack, word_hashes
+from weekwise.llm.words import cut, pack, texts_of, unpack, word_hashes
 
+SHARD_BYTES = 8 << 20  # text that one step of a task works on at once
 BUCKET_BYTES = 64 << 20  # text whose words one task counts
 
 
@@ -34,7 +35,7 @@ def score_texts(docs: DataFrame, held_out: Column, save: Callable[[DataFrame, st
     model = docs.sparkSession.sparkContext.broadcast(suffix_tree_model.fit(training))
     total, ends = given.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
     bits = int(total // BUCKET_BYTES).bit_length()
-    dealt = given.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(max(total // CHUNK_BYTES, 1))))
+    dealt = given.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(max(total // SHARD_BYTES, 1))))
 
     def send(table: pa.Table) -> pa.Table:
         """The shard's distinct words with their counts in its training texts."""

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 8 << 20  # text that one step of a task works on at once
+CHUNK_BYTES = 2 << 20  # text that one step of a task works on at once
 SEGMENT_BYTES = 1 << 19  # text hashed at once, so that the tables of powers stay small
 BASE = 0x9E3779B97F4A7C15 | 1
 WORD_SPACE = np.zeros(256, bool)
