@@ -92,6 +92,7 @@ def test_forecast_covers_next_weeks(spark, sf_small):
     assert {r.metric_type for r in out} == {"job_started", "job_completed", "active_account", "loc"}
     assert {r.horizon for r in out} == {1, 2, 3, 4}
     assert all(r.lower <= r.forecast <= r.upper for r in out)
+    assert all(any(r.forecast > 0 for r in out if r.metric_type == m) for m in ("job_started", "active_account"))
 
 
 def test_error_clusters_partition_all_messages(spark, sf_small):
@@ -99,3 +100,12 @@ def test_error_clusters_partition_all_messages(spark, sf_small):
     messages = read_table(spark, sf_small, "agent_events_clean").where(F.col("error_message").isNotNull()).count()
     assert out.agg(F.sum("messages")).first()[0] == messages
     assert out.select("cluster_id").distinct().count() == out.count()
+
+
+def test_error_clusters_use_whole_messages_in_any_script(spark):
+    from weekwise.plans.errors import error_template
+
+    # Messages made up for the test.
+    texts = ["Нет доступа", "Нет памяти", "接続が切れました", "a b c d e f g h i j k l m timeout", "a b c d e f g h i j k l m denied", "trace\nat x\nrefused", "trace\nat x\nlost"]
+    df = spark.createDataFrame([(t,) for t in texts], "m string")
+    assert df.select(error_template(F.col("m"))).distinct().count() == len(texts)

@@ -59,3 +59,12 @@ def test_loc_amounts(spark):
     rows = landing_jobs.ingest_loc(drops, landed, tempfile.mkdtemp(prefix="landing-"), STAMP).orderBy("raw_loc_id").collect()
     assert [r.metered_amount for r in rows] == [123, -7, None, None, 9223372036854775807]
     assert [r.raw_loc_id for r in rows] == [1, 2, 3, 4, 5]
+
+
+def test_a_final_line_break_is_not_part_of_a_valid_value(spark):
+    from pyspark.sql import functions as F
+
+    from weekwise.sources.landing import parse_int64, parse_timestamp
+
+    df = spark.createDataFrame([("2026-01-05 10:00:00\r", "12\n")], "t string, n string")
+    assert tuple(df.select(parse_timestamp(F.col("t")), parse_int64(F.col("n"))[1]).first()) == (None, False)

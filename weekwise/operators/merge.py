@@ -96,16 +96,15 @@ def new_keys_only(
     in the anti-join, so the batch is read once; otherwise such rows are split
     off and added separately.
 
-    ``prune_on`` names a column of both tables that equal keys always share (for
-    events, the date of the key's timestamp). The stored keys are first cut to
-    the values present in the batch with a broadcast semi-join, so a small batch
-    against a long history shuffles only the stored rows of its own days. The
-    column's distinct values in a batch must be few (days, not rows).
+    ``prune_on`` names a timestamp of the key. The stored keys are first cut to
+    the days present in the batch with a broadcast semi-join, so a small batch
+    against a long history shuffles only the stored rows of its own days.
     """
-    target_keys = target.select(*key, *([prune_on] if prune_on else []))
+    target_keys = target.select(*key)
     if prune_on:
-        present = batch.select(prune_on).distinct()
-        target_keys = target_keys.join(F.broadcast(present), prune_on, "left_semi").select(*key)
+        day = F.col(prune_on).cast("date").alias("__day")
+        present = batch.select(day).distinct()
+        target_keys = target_keys.withColumn("__day", day).join(F.broadcast(present), "__day", "left_semi").select(*key)
     if null_safe:
         b = first_per_key(batch, key, order_by).alias("b")
         tk = target_keys.alias("t")

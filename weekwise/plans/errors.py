@@ -59,15 +59,14 @@ _VARIABLE_TOKENS = [
 ]
 
 
-def error_template(msg: Column, max_tokens: int = 12) -> Column:
-    """A failure template: the first line with ids, paths, quoted values and numbers masked,
-    punctuation folded to spaces, and at most ``max_tokens`` words."""
-    t = F.lower(F.regexp_extract(msg, r"^([^\r\n]*)", 1))
+def error_template(msg: Column) -> Column:
+    """A failure template: the whole message, in any script, with ids, paths, quoted values and
+    numbers masked and everything but letters folded to spaces."""
+    t = F.lower(msg)
     for pattern, mark in _VARIABLE_TOKENS:
         t = F.regexp_replace(t, pattern, mark)
-    t = F.regexp_replace(t, r"[^a-z<>\s]+", " ")
-    words = F.slice(F.split(F.trim(F.regexp_replace(t, r"\s+", " ")), " "), 1, max_tokens)
-    return F.array_join(words, " ")
+    t = F.regexp_replace(t, r"[^\p{L}\p{M}<>]+", " ")
+    return F.trim(t)
 
 
 def error_text_clusters(events: DataFrame) -> DataFrame:
@@ -75,7 +74,7 @@ def error_text_clusters(events: DataFrame) -> DataFrame:
 
     Beyond the fixed signature rule, each message is reduced to a template that
     masks the parts that differ between occurrences of one failure (ids, paths,
-    quoted values, numbers with or without units) and keeps its first words.
+    quoted values, numbers with or without units).
     Messages with equal templates form a cluster; each cluster reports its size,
     distinct signatures and jobs, time range and the most common raw first line.
     """

@@ -232,13 +232,13 @@ def account_churn_model(raw_events: DataFrame, cutoff: str = "2025-11-30", horiz
     return scored.select("account_id", _probability().alias("p_active"))
 
 
-def kpi_forecast(weekly: DataFrame, weeks: DataFrame, horizon: int = 4, fit_weeks: int = 12) -> DataFrame:
-    """Forecast each weekly KPI ``horizon`` weeks ahead with a trend line fit to the last ``fit_weeks`` weeks.
+def kpi_forecast(weekly: DataFrame, weeks: DataFrame, horizon: int = 4, half_life: float = 4.0) -> DataFrame:
+    """Forecast each weekly KPI ``horizon`` weeks ahead with a trend line that recent weeks count most for.
 
-    The series (one row per week, split New Year weeks summed) is reshaped to
-    one row per (metric, week); per metric, ordinary least squares over the
-    last ``fit_weeks`` points is solved from aggregate sums, and the residual
-    standard deviation gives an approximate 80% band. ``weeks`` maps week
+    The series (``weekly``, one row per week) ends with the last week that has any
+    activity and is reshaped to one row per (metric, week). Per metric, least squares
+    over all weeks, a week's weight halving every ``half_life`` weeks, is solved from
+    aggregate sums, and the weighted residual deviation gives an approximate 80% band. ``weeks`` maps week
     indexes to ids and start dates so forecasts carry real future week ids.
     """
     by_week = weekly.groupBy("week_id").agg(
@@ -258,14 +258,15 @@ def kpi_forecast(weekly: DataFrame, weeks: DataFrame, horizon: int = 4, fit_week
             )
         ),
     )
-    last = long.agg(F.max("week_idx").alias("last")).first()["last"]
-    fit = long.where(F.col("week_idx") > F.lit(last - fit_weeks)).withColumn("x", (F.col("week_idx") - F.lit(last)).cast("double"))
+    last = long.where("y > 0").agg(F.coalesce(F.max("week_idx"), F.lit(0)).alias("last")).first()["last"]
+    fit = long.where(F.col("week_idx") <= last).withColumn("x", (F.col("week_idx") - F.lit(last)).cast("double"))
+    fit = fit.withColumn("w", F.pow(F.lit(2.0), F.col("x") / half_life))
     stats = fit.groupBy("metric_type").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        F.sum("w").alias("n"),
+        F.sum(F.col("w") * F.col("x")).alias("sx"),
+        F.sum(F.col("w") * F.col("y")).alias("sy"),
+        F.sum(F.col("w") * F.col("x") * F.col("x")).alias("sxx"),
+        F.sum(F.col("w") * F.col("x") * F.col("y")).alias("sxy"),
     )
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
@@ -273,11 +274,11 @@ def kpi_forecast(weekly: DataFrame, weeks: DataFrame, horizon: int = 4, fit_week
     resid = (
         fit.join(coef, "metric_type")
         .groupBy("metric_type")
-        .agg(F.sqrt(F.sum(F.pow(F.col("y") - (F.col("a") + F.col("b") * F.col("x")), 2)) / F.greatest(F.count(F.lit(1)) - 2, F.lit(1))).alias("sd"))
+        .agg(F.sqrt(F.sum(F.col("w") * F.pow(F.col("y") - (F.col("a") + F.col("b") * F.col("x")), 2)) / F.sum("w")).alias("sd"))
     )
     ahead = coef.join(resid, "metric_type").withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     point = F.greatest(F.col("a") + F.col("b") * F.col("horizon"), F.lit(0.0))
-    band = F.lit(1.2816) * F.col("sd") * F.sqrt(F.lit(1.0) + F.col("horizon") / F.lit(float(fit_weeks)))
+    band = F.lit(1.2816) * F.col("sd") * F.sqrt(F.lit(1.0) + F.col("horizon") / F.lit(2 * half_life))
     out = ahead.withColumn("week_idx", F.lit(last) + F.col("horizon")).join(
         F.broadcast(weeks.select("week_idx", "week_id", "week_start_date")), "week_idx"
     )

@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _TS = (
-    r"^(\d{4})-(\d{2})-(\d{2})[ T]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(\.\d{1,6})?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[ T]([01]\d|2[0-3]):([0-5]\d):([0-5]\d)(\.\d{1,6})?\z"
 )
-_INT64 = r"^-?\d+$"
+_INT64 = r"^-?\d+\z"
 
 EVENT_TEXT_LIMITS = {
     "account_id": 20,

@@ -377,7 +377,9 @@ def weekly_kpi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from weekwise.plans.accounts import day_weeks
 
     weeks = day_weeks(_calendar(spark)).select("week_id", "week_idx", "week_start_date").distinct()
-    return models.kpi_forecast(weekly_metrics(spark, data_dir), weeks)
+    events, loc = _tables(spark, data_dir, "agent_events_clean", "agent_loc")
+    weekly = report.weekly_metrics(_calendar(spark), events, loc, REPORT_AS_OF, MIN_WEEK_ID, year_basis="week")
+    return models.kpi_forecast(weekly, weeks)
 
 
 def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
