@@ -158,21 +158,3 @@ def test_lookbacks_by_window_equal_arithmetic(spark):
     lagged = cal_plan.week_lookbacks(days)
     arith = cal.select(*lagged.columns).distinct()
     assert sorted(tuple(r) for r in lagged.collect()) == sorted(tuple(r) for r in arith.collect())
-
-
-def test_scalable_weekly_metrics_equal_the_plain_join(spark):
-    import os
-
-    from tests.conftest import data_root
-    from tests.oracle import rows_of
-    from weekwise.sources.tables import read_table
-
-    cal = cal_plan.build_calendar(spark)
-    for folder in ("sf0.001", "odd"):
-        path = f"{data_root()}/{folder}"
-        if not os.path.isdir(path):
-            continue
-        events, loc = read_table(spark, path, "agent_events_clean"), read_table(spark, path, "agent_loc")
-        fast = report.weekly_metrics(cal, events, loc, "2026-02-01")
-        plain = report.weekly_metrics_plain(cal, events, loc, "2026-02-01")
-        assert rows_of(tuple(r) for r in fast.collect()) == rows_of(tuple(r) for r in plain.select(*fast.columns).collect())

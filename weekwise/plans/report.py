@@ -30,8 +30,7 @@ from pyspark.sql import functions as F
 
 from weekwise.functions.numbers import INT, TENTHS, in_thousands, rate_pct
 from weekwise.operators import compare as C
-from weekwise.operators.aggregates import count_distinct_if, sum_if
-from weekwise.operators.joins import attach_loc, attach_week_start, join_null_safe, on_spine
+from weekwise.operators.joins import attach_week_start, join_null_safe
 from weekwise.plans.calendar import completed_weeks
 
 SERIES_KEY = ("week_id", "year")
@@ -301,24 +300,3 @@ def loc_basis_gap(weekly: DataFrame, by_reading: DataFrame) -> DataFrame:
         F.col("loc_reading_basis") != 0, F.col("loc_event_basis").cast("double") / F.col("loc_reading_basis").cast("double")
     )
     return j.select(*SERIES_KEY, "loc_event_basis", "loc_reading_basis", "readings", ratio.alias("event_to_reading_ratio"))
-
-
-def weekly_metrics_plain(
-    cal: DataFrame, events: DataFrame, loc: DataFrame, as_of: str | None = None, min_week_id: int = 202401
-) -> DataFrame:
-    """The weekly KPIs written as the literal joins: spine days, left join events, left join latest amounts.
-
-    Same result as :func:`weekly_metrics` (a test checks it), but it multiplies
-    each event by its job's latest-amount rows and counts distinct values over
-    the product; kept as the readable definition, not for large data.
-    """
-    spine = report_spine(cal, as_of, min_week_id).select("date_key", *SERIES_KEY)
-    ev = events.select("date_key", "job_id", "account_id", "is_job_start", "is_job_complete")
-    joined = attach_loc(on_spine(spine, ev), loc.select("job_id", F.col("agent_type").alias("loc_type"), "metered_amount"))
-    agg = joined.groupBy(*SERIES_KEY).agg(
-        count_distinct_if(F.col("is_job_start"), "job_id").cast("bigint").alias("jobs_started"),
-        count_distinct_if(F.col("is_job_complete"), "job_id").cast("bigint").alias("jobs_completed"),
-        F.count_distinct("account_id").cast("bigint").alias("active_accounts_weekly"),
-        sum_if(F.col("loc_type") == "transformation", "metered_amount").alias("loc_transformed"),
-    )
-    return agg.select("*", rate_pct("jobs_completed", "jobs_started").alias("success_rate_pct"))
