@@ -28,7 +28,7 @@ ANCHORS = (
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "signatures", chain: int = CHAIN) -> DataFrame:
-    """Add the column ``name``: the distinct signatures of ``text`` as a sorted array of 64-bit hashes.
+    """Add the column ``name``: the distinct signatures of ``text`` as a sorted array of 32-bit hashes.
 
     Words are compared in lower case and without punctuation. A text without any anchor has a signature for
     each of its words instead; a text without words (null, empty, blank) has none. At the end of a text chains
@@ -46,7 +46,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "signature
     )
 
     def chain_at(start: Column) -> Column:
-        return F.xxhash64(*[F.get(content, start + k) for k in range(chain)])
+        return F.hash(*[F.get(content, start + k) for k in range(chain)])
 
     # Before the anchor numbered k at position i stand i - k content words, so its chain starts at that one.
     chains = F.when(F.size(anchors) > 0, F.transform(anchors, lambda i, k: chain_at(i - k))).otherwise(
@@ -75,4 +75,4 @@ def likeness(one: Column, other: Column, least: float = LEAST) -> Column:
 
 def as_text(signatures: Column) -> Column:
     """A fingerprint as one string: its signatures in hexadecimal, joined by dots."""
-    return F.array_join(F.transform(signatures, F.hex), ".")
+    return F.array_join(F.transform(signatures, lambda s: F.hex(s.cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))), ".")
