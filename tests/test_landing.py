@@ -68,3 +68,15 @@ def test_a_final_line_break_is_not_part_of_a_valid_value(spark):
 
     df = spark.createDataFrame([("2026-01-05 10:00:00\r", "12\n")], "t string, n string")
     assert tuple(df.select(parse_timestamp(F.col("t")), parse_int64(F.col("n"))[1]).first()) == (None, False)
+
+
+def test_a_second_run_into_the_same_folder_adds_nothing(spark, tmp_path):
+    # Made-up lines: one valid and one invalid in the first file, only an invalid one in the second.
+    lines = [("f1", 1, "1", "j1", "a1", "start", "analysis", "2026-01-05 10:00:00", "x", None), ("f1", 2, "1", "j1", "a1", "start", "analysis", "N/A", "x", None)]
+    lines.append(("f2", 1, "1", "j1", "a1", "start", "analysis", "N/A", "x", None))
+    later = ("f3", 1, "1", "j1", "a1", "start", "analysis", "2026-01-06 10:00:00", "x", None)
+    landed = spark.createDataFrame([], RAW_AGENT_EVENTS)
+    for given, ids in ((lines, [1]), (lines, [1]), ([*lines, later], [1, 2])):
+        rows = landing_jobs.ingest_events(spark.createDataFrame(given, EVENT_DROPS), landed, str(tmp_path), STAMP)
+        assert sorted(r.raw_event_id for r in rows.collect()) == ids
+        assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 2

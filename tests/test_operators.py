@@ -68,3 +68,15 @@ def test_exact_rounding(spark):
     assert one.select(in_thousands(F.lit(2450))).first()[0] == Decimal("2.5")
     assert one.select(in_thousands(F.lit(-2450))).first()[0] == Decimal("-2.5")
     assert one.select(pct_change(F.lit(5), F.lit(0))).first()[0] is None
+
+
+def test_time_arithmetic_ignores_the_session_time_zone(spark):
+    from weekwise.functions import dates as D
+
+    df = spark.sql("select timestamp_ntz'2025-03-09 02:30:00.000001' a, timestamp_ntz'2025-03-09 03:30:00.000001' b, timestamp_ntz'1969-12-31 23:59:59.5' c")
+    found = []
+    for zone in ("America/Los_Angeles", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        row = df.select(D.whole_seconds_between("a", "b"), D.epoch_micros("c"), D.hour_start("b").cast("string"), D.from_epoch_micros(D.epoch_micros("a")) == F.col("a"))
+        found.append(tuple(row.first()))
+    assert found == [(3600, -500_000, "2025-03-09 03:00:00", True)] * 2

@@ -81,7 +81,21 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, without any time-zone shift."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
+    ts = _col(ts)
+    minutes = (F.hour(ts) * 60 + F.minute(ts)).cast("bigint")
+    seconds_us = (F.extract(F.lit("SECOND"), ts) * MICROS_PER_SECOND).cast("bigint")
+    return F.unix_date(ts.cast("date")) * F.lit(MICROS_PER_DAY) + minutes * F.lit(60 * MICROS_PER_SECOND) + seconds_us
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` on the clock they were written by; days always have 24 hours."""
+    return epoch_micros(end) - epoch_micros(start)
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The start of the clock hour holding a zone-less timestamp."""
+    hour = 3_600 * MICROS_PER_SECOND
+    return from_epoch_micros(floor_div(epoch_micros(ts), hour) * F.lit(hour))
 
 
 def floor_div(x: Column, d: int) -> Column:
@@ -91,12 +105,12 @@ def floor_div(x: Column, d: int) -> Column:
 
 def whole_days_between(start: Column | str, end: Column | str) -> Column:
     """Whole days (floor) from ``start`` to ``end``; negative when ``end`` is earlier."""
-    return floor_div(F.timestamp_diff("MICROSECOND", _col(start), _col(end)), MICROS_PER_DAY)
+    return floor_div(micros_between(start, end), MICROS_PER_DAY)
 
 
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds (floor) from ``start`` to ``end``."""
-    return floor_div(F.timestamp_diff("MICROSECOND", _col(start), _col(end)), MICROS_PER_SECOND)
+    return floor_div(micros_between(start, end), MICROS_PER_SECOND)
 
 
 def from_epoch_micros(us: Column | str) -> Column:

@@ -349,3 +349,61 @@ def top_accounts_by_loc(events: DataFrame, loc: DataFrame, top_n: int = 10) -> D
         .where(F.col("rank") <= top_n)
         .select("month_start", "rank", "account_id", "loc_transformed", "jobs")
     )
+
+
+def account_usage_monthly(increments: DataFrame, raw_events: DataFrame) -> DataFrame:
+    """Per account, month and agent type: jobs with readings, and the lines of code that their meters counted.
+
+    ``increments`` are meter readings with their increase over the meter's previous one (``meter_increments``); a meter's first
+    reading counts whole, and a falling meter counts as negative use. A job belongs to its most frequent account.
+    """
+    used = (
+        increments.where(F.col("job_id").isNotNull())
+        .groupBy("job_id", D.month_start(F.to_date("event_timestamp")).alias("month_start"), "agent_type")
+        .agg(F.sum(F.coalesce("increment", F.col("metered_amount").cast(INT))).cast(INT).alias("used"))
+    )
+    return (
+        used.join(job_accounts(raw_events), "job_id", "left")
+        .groupBy("account_id", "month_start", "agent_type")
+        .agg(F.count(F.lit(1)).alias("jobs"), F.sum("used").cast(INT).alias("loc_used"))
+    )
+
+
+def wbr_change_drivers(spine: DataFrame, events: DataFrame, loc: DataFrame) -> DataFrame:
+    """Which accounts caused each week-over-week change of jobs started, jobs completed and lines of code.
+
+    ``spine`` has the days of the reported weeks (``date_key``, ``week_id``, ``week_start``). Each job counts wholly for its most
+    frequent account. An account is listed where its value differs from the week before, the largest change first.
+    """
+    days = F.broadcast(spine.select("date_key", "week_start"))
+    jobs = events.where(F.col("job_id").isNotNull()).join(days, "date_key").groupBy("week_start", "job_id").agg(
+        F.max(F.when(F.col("is_job_start"), 1).otherwise(0)).alias("job_started"),
+        F.max(F.when(F.col("is_job_complete"), 1).otherwise(0)).alias("job_completed"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    amounts = loc.where("agent_type = 'transformation' and job_id is not null").groupBy("job_id").agg(F.sum(F.col("metered_amount").cast(INT)).alias("amount"))
+    weekly = (
+        jobs.join(amounts, "job_id", "left")
+        .withColumn("loc", F.col("events").cast(INT) * F.coalesce("amount", F.lit(0).cast(INT)))
+        .join(job_accounts(events), "job_id", "left")
+        .groupBy("week_start", "account_id")
+        .agg(*[F.sum(m).cast(INT).alias(m) for m in ("job_started", "job_completed", "loc")])
+    )
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric_type"), F.col(m).alias("amount")) for m in ("job_started", "job_completed", "loc")])
+    weeks = F.explode(F.array(F.struct("week_start", F.lit(True).alias("own")), F.struct(F.date_add("week_start", 7).alias("week_start"), F.lit(False).alias("own"))))
+    value, prev = (F.coalesce(F.sum(F.when(own, F.col("amount"))), F.lit(0)).cast(INT) for own in (F.col("week.own"), ~F.col("week.own")))
+    compared = (
+        weekly.select("week_start", "account_id", F.inline(metrics))
+        .select("account_id", "metric_type", "amount", weeks.alias("week"))
+        .groupBy("week.week_start", "metric_type", "account_id")
+        .agg(value.alias("value"), prev.alias("prev_value"))
+        .where("value != prev_value")
+        .withColumn("change", (F.col("value") - F.col("prev_value")).cast(INT))
+    )
+    reported = spine.select("week_id", "week_start").distinct()
+    first = reported.agg(F.min("week_start").alias("first_week"))
+    later = reported.join(F.broadcast(first), F.col("week_start") > F.col("first_week"))
+    rank = F.row_number().over(Window.partitionBy("week_id", "metric_type").orderBy(F.desc(F.abs("change")), F.asc_nulls_last("account_id")))
+    return compared.join(F.broadcast(later), "week_start").select(
+        "week_id", "metric_type", "account_id", "value", "prev_value", "change", rank.cast("bigint").alias("driver_rank")
+    )

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from weekwise.functions import dates as D
 from weekwise.functions import text as T
+from weekwise.operators.merge import new_keys_only
 from weekwise.operators.quality import violations
-from weekwise.schemas import RAW_EVENT_MAX_LENGTH, RAW_LOC_MAX_LENGTH
+from weekwise.schemas import EVENT_KEY, RAW_EVENT_MAX_LENGTH, RAW_LOC_MAX_LENGTH
+from weekwise.sources import landing
 
 
 def status_spellings(raw_events: DataFrame) -> DataFrame:
@@ -166,3 +168,27 @@ def orphan_readings(raw_loc: DataFrame, raw_events: DataFrame, clean_events: Dat
             F.max("metered_amount").alias("max_amount"),
         )
     )
+
+
+def event_file_trace(drops: DataFrame, raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per event file: its lines and invalid lines as delivered, its landed rows, and how many of them the cleaned table takes in.
+
+    Shows files that wait, were cut short or only repeat known events. Landed rows without a file name form one row.
+    """
+    lines = landing.classify_event_lines(drops, raw.where(F.lit(False))).groupBy("source_file").agg(
+        F.count("line_no").alias("lines"), F.count_if(F.col("reason").isNotNull()).alias("invalid_lines")
+    )
+    landed = raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("landed_rows"), F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at")
+    )
+    keys = raw.select("raw_event_id", "source_file", "event_timestamp", "job_id", "agent_id", T.normalize("job_event_name").alias("job_event_name"))
+    added = new_keys_only(clean, keys, list(EVENT_KEY), [F.col("raw_event_id")], row_id="raw_event_id")
+    added = added.groupBy("source_file").agg(F.count(F.lit(1)).alias("added_rows"))
+    counts = lines.unionByName(landed, allowMissingColumns=True).unionByName(added, allowMissingColumns=True)
+    total = {c: F.coalesce(F.sum(c), F.lit(0)) for c in ("lines", "invalid_lines", "landed_rows", "added_rows")}
+    return counts.groupBy("source_file").agg(
+        *[v.alias(c) for c, v in total.items()],
+        (total["landed_rows"] - total["added_rows"]).alias("repeat_rows"),
+        F.min("first_ingested_at").alias("first_ingested_at"),
+        F.max("last_ingested_at").alias("last_ingested_at"),
+    )

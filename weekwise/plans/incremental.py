@@ -12,16 +12,17 @@ closed form, so several pending batches are applied in one Spark job:
   agent of its first batch's newest reading; every batch inserts its own rows
   for keys with a NULL part.
 
-Durability: each job writes its result under a new folder named after the
-batches it applies (for events, one sub-folder per batch holding the rows that
-batch added), then records those batches in a batch log (one small file per
-job). The state is the base table plus the folders whose batches are
-recorded, so a job that died before recording leaves nothing visible, and a
-restart resumes after the last recorded batch.
+Durability: each job writes its result under a new folder (for events, one
+sub-folder per batch holding the rows that batch added), then records its batches
+in a batch log (one small file per job), each with the highest row id it applied.
+The state is the base table plus the folders that are recorded, in recorded order,
+so a job that died before recording leaves nothing visible. Rows that land later
+on a day already applied have higher ids; they form a further batch of that day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +37,7 @@ from weekwise.sources.tables import read_path
 
 # Batch of rows without an ingestion time: after every dated batch.
 UNDATED = date(9999, 12, 31)
-_LOG_SCHEMA = "chunk string, batch date, seq int"
+_LOG_SCHEMA = "chunk string, batch date, seq int, last_id bigint"
 
 
 def batch_of(ingested_at: Column) -> Column:
@@ -59,34 +60,29 @@ class BatchLog:
                 return self.spark.createDataFrame([], _LOG_SCHEMA)
             raise
 
-    def applied(self) -> list[tuple[str, date]]:
-        """(chunk, batch) pairs recorded so far, in application order (a list of days)."""
-        rows = self.entries().orderBy("seq", "batch").collect()
-        return [(r.chunk, r.batch) for r in rows]
-
-    def record(self, chunk: str, batches: list[date], seq: int) -> None:
-        rows = [(chunk, b, seq) for b in batches]
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-
-
-def _pending(raw: DataFrame, done: set[date]) -> list[date]:
-    days = [r.b for r in raw.select(batch_of(F.col("ingested_at")).alias("b")).distinct().collect()]
-    return sorted(d for d in days if d not in done)
+    def chunks(self) -> list[str]:
+        """The folders recorded so far, in the order they were applied (one per job)."""
+        return [r.chunk for r in self.entries().groupBy("chunk").agg(F.min("seq").alias("seq")).orderBy("seq").collect()]
 
+    def unapplied(self, raw: DataFrame, row_id: str) -> DataFrame:
+        """The rows of ``raw`` that no recorded job has applied, with their ``batch``."""
+        marks = self.entries().groupBy("batch").agg(F.max("last_id").alias("__applied"))
+        rows = raw.withColumn("batch", batch_of(F.col("ingested_at"))).join(F.broadcast(marks), "batch", "left")
+        return rows.where(F.col("__applied").isNull() | (F.col(row_id) > F.col("__applied"))).drop("__applied")
 
-def _chunks(batches: list[date], size: int | None) -> list[list[date]]:
-    if not batches:
-        return []
-    size = size or len(batches)
-    return [batches[i : i + size] for i in range(0, len(batches), size)]
-
-
-def _chunk_name(batches: list[date]) -> str:
-    return f"{batches[0].isoformat()}_{batches[-1].isoformat()}"
+    def record(self, chunk: str, batches: list[tuple[date, int]], seq: int) -> None:
+        rows = [(chunk, day, seq, last_id) for day, last_id in batches]
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
-def _in_batches(raw: DataFrame, batches: list[date]) -> DataFrame:
-    return raw.withColumn("batch", batch_of(F.col("ingested_at"))).where(F.col("batch").isin(batches))
+def _jobs(rows: DataFrame, row_id: str, size: int | None, first: int) -> Iterator[tuple[int, str, list[tuple[date, int]], DataFrame]]:
+    """Group the batches of ``rows`` into jobs of ``size`` batches (default: one job): number, folder name, batches with their highest id, rows."""
+    batches = [(r.batch, r.last_id) for r in rows.groupBy("batch").agg(F.max(row_id).alias("last_id")).orderBy("batch").collect()]
+    size = size or len(batches) or 1
+    for seq, at in enumerate(range(0, len(batches), size), first):
+        part = batches[at : at + size]
+        name = f"{seq:06d}_{part[0][0].isoformat()}_{part[-1][0].isoformat()}"
+        yield seq, name, part, rows.where(F.col("batch").isin([day for day, _ in part])).drop("batch")
 
 
 def events_added(state: DataFrame, raw: DataFrame) -> DataFrame:
@@ -103,21 +99,15 @@ def load_events_incremental(
     existing: DataFrame, raw: DataFrame, state_dir: str, batches_per_job: int | None = None
 ) -> DataFrame:
     """Apply every pending ingestion-day batch of ``raw`` to ``existing``; return the resulting table."""
-    spark = raw.sparkSession
-    log = BatchLog(spark, state_dir)
-    applied = log.applied()
-    chunks_done = sorted({c for c, _ in applied})
-    seq = len(chunks_done)
-    for batches in _chunks(_pending(raw, {b for _, b in applied}), batches_per_job):
-        state = _events_state(existing, state_dir, chunks_done)
-        added = events_added(state, _in_batches(raw, batches).drop("batch"))
-        name = _chunk_name(batches)
+    log = BatchLog(raw.sparkSession, state_dir)
+    done = log.chunks()
+    for seq, name, batches, rows in _jobs(log.unapplied(raw, "raw_event_id"), "raw_event_id", batches_per_job, len(done)):
+        added = events_added(_events_state(existing, state_dir, done), rows)
         delta = added.hint("rebalance", "batch").sortWithinPartitions("batch", "event_date", "job_id")
         delta.write.mode("overwrite").partitionBy("batch").parquet(f"{state_dir}/delta/chunk={name}")
         log.record(name, batches, seq)
-        chunks_done.append(name)
-        seq += 1
-    return _events_state(existing, state_dir, chunks_done)
+        done.append(name)
+    return _events_state(existing, state_dir, done)
 
 
 def _events_state(existing: DataFrame, state_dir: str, chunks: list[str]) -> DataFrame:
@@ -174,18 +164,12 @@ def load_loc_incremental(
     existing: DataFrame, raw: DataFrame, state_dir: str, batches_per_job: int | None = None
 ) -> DataFrame:
     """Upsert every pending ingestion-day batch of ``raw`` into ``existing``; return the resulting table."""
-    spark = raw.sparkSession
-    log = BatchLog(spark, state_dir)
-    applied = log.applied()
-    chunks_done = sorted({c for c, _ in applied})
-    seq = len(chunks_done)
-    state = _loc_state(existing, state_dir, chunks_done[-1] if chunks_done else None)
-    for batches in _chunks(_pending(raw, {b for _, b in applied}), batches_per_job):
-        name = _chunk_name(batches)
-        nxt = loc_batches_applied(state, _in_batches(raw, batches).drop("batch"))
-        nxt.write.mode("overwrite").parquet(f"{state_dir}/snapshot/chunk={name}")
+    log = BatchLog(raw.sparkSession, state_dir)
+    done = log.chunks()
+    state = _loc_state(existing, state_dir, done[-1] if done else None)
+    for seq, name, batches, rows in _jobs(log.unapplied(raw, "raw_loc_id"), "raw_loc_id", batches_per_job, len(done)):
+        loc_batches_applied(state, rows).write.mode("overwrite").parquet(f"{state_dir}/snapshot/chunk={name}")
         log.record(name, batches, seq)
-        seq += 1
         state = _loc_state(existing, state_dir, name)
     return state
 

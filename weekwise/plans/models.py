@@ -16,7 +16,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from weekwise.functions import dates as D
 from weekwise.functions import text as T
+from weekwise.functions.numbers import INT
 from weekwise.plans.loads import clean_event_rows
 
 FAILED_NAME = "job_failed"
@@ -116,7 +118,7 @@ def job_completion_features(raw_events: DataFrame, horizon_minutes: int = 60) ->
         )
     )
     name = F.coalesce(F.col("job_event_name"), F.lit(""))
-    mins = F.timestamp_diff("SECOND", F.col("first_start_at"), F.col("event_timestamp")) / 60.0
+    mins = D.whole_seconds_between("first_start_at", "event_timestamp") / 60.0
     first_hour = early.groupBy("job_id").agg(
         F.count(F.lit(1)).alias("h_events"),
         F.count_distinct("job_event_name").alias("h_names"),
@@ -232,11 +234,11 @@ def account_churn_model(raw_events: DataFrame, cutoff: str = "2025-11-30", horiz
     return scored.select("account_id", _probability().alias("p_active"))
 
 
-def kpi_forecast(weekly: DataFrame, weeks: DataFrame, horizon: int = 4, half_life: float = 4.0) -> DataFrame:
+def kpi_forecast(weekly: DataFrame, weeks: DataFrame, horizon: int = 4, half_life: float = 4.0, last: int | None = None) -> DataFrame:
     """Forecast each weekly KPI ``horizon`` weeks ahead with a trend line that recent weeks count most for.
 
-    The series (``weekly``, one row per week) ends with the last week that has any
-    activity and is reshaped to one row per (metric, week). Per metric, least squares
+    The series (``weekly``, one row per week) ends with week index ``last`` (default: the last week that has any
+    activity) and is reshaped to one row per (metric, week). Per metric, least squares
     over all weeks, a week's weight halving every ``half_life`` weeks, is solved from
     aggregate sums, and the weighted residual deviation gives an approximate 80% band. ``weeks`` maps week
     indexes to ids and start dates so forecasts carry real future week ids.
@@ -258,7 +260,8 @@ def kpi_forecast(weekly: DataFrame, weeks: DataFrame, horizon: int = 4, half_lif
             )
         ),
     )
-    last = long.where("y > 0").agg(F.coalesce(F.max("week_idx"), F.lit(0)).alias("last")).first()["last"]
+    if last is None:
+        last = long.where("y > 0").agg(F.coalesce(F.max("week_idx"), F.lit(0)).alias("last")).first()["last"]
     fit = long.where(F.col("week_idx") <= last).withColumn("x", (F.col("week_idx") - F.lit(last)).cast("double"))
     fit = fit.withColumn("w", F.pow(F.lit(2.0), F.col("x") / half_life))
     stats = fit.groupBy("metric_type").agg(
@@ -291,3 +294,33 @@ def kpi_forecast(weekly: DataFrame, weeks: DataFrame, horizon: int = 4, half_lif
         F.greatest(point - band, F.lit(0.0)).alias("lower"),
         (point + band).alias("upper"),
     )
+
+
+def kpi_forecast_backtest(weekly: DataFrame, weeks: DataFrame, held_out: int = 8) -> DataFrame:
+    """Forecast the last ``held_out`` weeks of the series from the weeks before them, beside repeating the last known value."""
+    names = {"job_started": "jobs_started", "job_completed": "jobs_completed", "active_account": "active_accounts_weekly", "loc": "loc_transformed"}
+    indexed = weekly.join(F.broadcast(weeks.select("week_id", "week_idx")), "week_id").checkpoint()
+    last = (indexed.agg(F.max("week_idx").alias("last")).first()["last"] or 0) - held_out
+    values = indexed.where(F.col("week_idx") >= last).select(
+        "week_id", "week_idx", F.inline(F.array(*[F.struct(F.lit(k).alias("kpi"), F.col(k).cast(INT).alias("actual")) for k in names.values()]))
+    )
+    known = values.where(F.col("week_idx") == last).select("kpi", F.col("actual").alias("last_value"))
+    ahead = kpi_forecast(indexed.where(F.col("week_idx") <= last).drop("week_idx"), weeks, held_out, last=last)
+    kpi = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])[F.col("metric_type")]
+    ahead = ahead.select("week_id", kpi.alias("kpi"), F.when(F.col("metric_type") == "loc", F.col("forecast") * 1000).otherwise(F.col("forecast")).alias("forecast"))
+
+    def error(guess: str) -> Column:
+        actual = F.col("actual").cast("double")
+        return F.when(actual != 0, 100 * F.abs(F.col(guess).cast("double") - actual) / F.abs(actual))
+
+    each = Window.partitionBy("kpi")
+    return values.where(F.col("week_idx") > last).join(known, "kpi").join(ahead, ["week_id", "kpi"]).select(
+        "week_id",
+        "kpi",
+        "actual",
+        "forecast",
+        "last_value",
+        error("forecast").alias("abs_pct_error"),
+        F.avg(error("forecast")).over(each).alias("mape"),
+        F.avg(error("last_value")).over(each).alias("last_value_mape"),
+    )

@@ -45,7 +45,7 @@ def sundays(first: str, last: str) -> list[date]:
 
 def load_index(ingested_at: Column, first_sunday: str, last_index: int) -> Column:
     """Index of the first Sunday ``S_k`` with ``ingested_at < S_k``; NULL if never loaded."""
-    since = F.timestamp_diff("MICROSECOND", F.lit(first_sunday).cast("timestamp_ntz"), ingested_at)
+    since = D.micros_between(F.lit(first_sunday).cast("timestamp_ntz"), ingested_at)
     k = F.greatest(D.floor_div(since, WEEK_MICROS) + 1, F.lit(0))
     return F.when(ingested_at.isNotNull() & (k <= last_index), k)
 

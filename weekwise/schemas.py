@@ -93,6 +93,8 @@ RESTATEMENT = columns(
     "t4w decimal(38,1), t4w_pct decimal(38,1), ytd decimal(38,1), ytd_pct decimal(38,1)"
 )
 
+QUARANTINE = columns("feed string, source_file string, line_no bigint, reason string")
+
 TABLES = {
     "raw_agent_events": RAW_AGENT_EVENTS,
     "raw_agent_loc": RAW_AGENT_LOC,

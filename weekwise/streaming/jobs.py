@@ -8,9 +8,9 @@ and restart with the same folder resumes from the last committed micro-batch.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwise.functions import dates as D
@@ -18,7 +18,7 @@ from weekwise.functions import text as T
 from weekwise.operators.merge import new_keys_only, upsert
 from weekwise.plans.accounts import day_weeks
 from weekwise.plans.loads import CLEAN_COLUMNS, LOC_COLUMNS, clean_event_rows
-from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC, EVENT_KEY, LOC_KEY, RAW_AGENT_EVENTS, columns
+from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC, EVENT_KEY, LOC_KEY, QUARANTINE, RAW_AGENT_EVENTS, columns
 from weekwise.sources import landing
 from weekwise.streaming.common import (
     BATCH,
@@ -33,7 +33,6 @@ PAIR_SCHEMA = columns("week_id int, job_id string")
 TOTALS_SCHEMA = columns("week_id int, events bigint, jobs_started bigint")
 HOURLY_SCHEMA = columns("window_start timestamp_ntz, agent_type string, error_events bigint, events bigint")
 JOB_STATUS_SCHEMA = columns("job_id string, last_event_at timestamp_ntz, job_status string, job_event_name string, events bigint")
-QUARANTINE_SCHEMA = columns("feed string, source_file string, line_no bigint, reason string")
 HOURLY_CLOSED_SCHEMA = columns("window_start timestamp_ntz, window_end timestamp_ntz, events bigint")
 
 
@@ -154,7 +153,7 @@ def error_alerts_stream(stream: DataFrame, work: str, threshold: int = 5) -> Dat
     root = f"{work}/hourly_counts"
     hourly = (
         stream.select(
-            F.date_trunc("hour", "event_timestamp").alias("window_start"),
+            D.hour_start("event_timestamp").alias("window_start"),
             T.clean_agent_type("agent_type").alias("agent_type"),
             F.col("error").isNotNull().alias("is_error"),
         )
@@ -215,11 +214,11 @@ def ingest_files_stream(stream: DataFrame, landed: DataFrame, work: str, ingeste
     spark = stream.sparkSession
     out = f"{work}/raw_agent_events"
     bad = f"{work}/quarantine"
-    stamp = ingested_at or datetime.now().replace(microsecond=0)
+    stamp = ingested_at or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, out, RAW_AGENT_EVENTS, batch_id).drop(BATCH)
-        quarantined = read_batches(spark, bad, QUARANTINE_SCHEMA, batch_id).drop(BATCH)
+        quarantined = read_batches(spark, bad, QUARANTINE, batch_id).drop(BATCH)
         known = (
             landed.select("source_file")
             .unionByName(earlier.select("source_file"))
@@ -234,17 +233,37 @@ def ingest_files_stream(stream: DataFrame, landed: DataFrame, work: str, ingeste
     return read_batches(spark, out, RAW_AGENT_EVENTS).drop(BATCH)
 
 
-def watermarked_hourly_counts_stream(stream: DataFrame, work: str, lateness: str = "2 hours") -> DataFrame:
+def ahead_of_arrival(hours: int) -> Column:
+    """Whether an event claims to have happened more than ``hours`` after it landed (now, if that time is missing)."""
+    landed = F.coalesce(D.epoch_micros("ingested_at"), F.unix_micros(F.current_timestamp()))
+    return F.coalesce(D.epoch_micros("event_timestamp") - landed > F.lit(hours * 3_600 * D.MICROS_PER_SECOND), F.lit(False))
+
+
+def clock_faults_stream(stream: DataFrame, work: str, ahead_hours: int = 24) -> DataFrame:
+    """The events that ``watermarked_hourly_counts_stream`` sets aside because their clock ran ahead."""
+    root = f"{work}/clock_faults"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, root, batch_id)
+
+    run_until_caught_up(stream.where(ahead_of_arrival(ahead_hours)), process, f"{work}/_checkpoint_clock_faults")
+    return read_batches(stream.sparkSession, root, RAW_AGENT_EVENTS).drop(BATCH)
+
+
+def watermarked_hourly_counts_stream(stream: DataFrame, work: str, lateness: str = "2 hours", ahead_hours: int = 24) -> DataFrame:
     """Hourly event counts by event time, each hour closed once the watermark passes it.
 
     The watermark trails the newest event time seen by ``lateness``; an hour is
     emitted once (append mode) when it closes, and events for closed hours
-    arriving later are dropped.
+    arriving later are dropped. Events dated more than ``ahead_hours`` after they
+    landed would close every hour before them, so they don't count here;
+    ``clock_faults_stream`` keeps them.
     """
     spark = stream.sparkSession
     root = f"{work}/hourly"
     hourly = (
-        stream.withColumn("event_time", D.as_instant("event_timestamp"))
+        stream.where(~ahead_of_arrival(ahead_hours))
+        .withColumn("event_time", D.as_instant("event_timestamp"))
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour"))
         .agg(F.count(F.lit(1)).alias("events"))

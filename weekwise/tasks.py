@@ -8,11 +8,13 @@ Run one from the command line with ``python -m weekwise TASK DATA_DIR``.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weekwise.plans import calendar as cal_plan
 from weekwise.plans import accounts, audits, errors, jobs, layout, loads, meters, report, sketches
-from weekwise.plans import incremental, landing_jobs, models, refresh, restatement
+from weekwise.plans import incremental, landing_jobs, models, refresh, restatement, sunday_runs
 from weekwise.sources import landing
 from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC
 from weekwise.sources.tables import new_run_dir, read_table, write_snapshot
@@ -403,3 +405,44 @@ def meter_event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs with meter readings before their first or after their last cleaned event."""
     rloc, events = _tables(spark, data_dir, "raw_agent_loc", "agent_events_clean")
     return meters.meter_event_reconciliation(rloc, events)
+
+
+def account_usage_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly usage statement: lines of code that the meters counted for each account and agent type."""
+    rloc, raw = _tables(spark, data_dir, "raw_agent_loc", "raw_agent_events")
+    return accounts.account_usage_monthly(meters.meter_increments(rloc), raw)
+
+
+def daily_job_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many jobs ran at once at most and for how long all jobs ran."""
+    return jobs.daily_job_concurrency(cal_plan.date_series(spark, "2024-01-07", "2026-01-31"), _events(spark, data_dir))
+
+
+def event_file_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event file from delivery through landing to the cleaned table."""
+    return audits.event_file_trace(*_tables(spark, data_dir, "event_drops", "raw_agent_events", "agent_events_clean"))
+
+
+def wbr_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts behind every week-over-week change of the review."""
+    events, loc = _tables(spark, data_dir, "agent_events_clean", "agent_loc")
+    return accounts.wbr_change_drivers(report.report_spine(_calendar(spark), REPORT_AS_OF, MIN_WEEK_ID, "week"), events, loc)
+
+
+def weekly_kpi_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI forecast of the last eight completed weeks, held out from it, with its errors."""
+    raw, clean, rloc, loc = _tables(spark, data_dir, "raw_agent_events", "agent_events_clean", "raw_agent_loc", "agent_loc")
+    weeks = accounts.day_weeks(_calendar(spark)).select("week_id", "week_idx", "week_start_date").distinct()
+    weekly = report.weekly_metrics(
+        _calendar(spark), loads.load_events(clean, raw), loads.load_loc(loc, rloc), REPORT_AS_OF, MIN_WEEK_ID, year_basis="week"
+    )
+    return models.kpi_forecast_backtest(weekly, weeks)
+
+
+def sunday_runs_from_files(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The whole refresh from delivered files to the review on the four Sundays to the reporting cut-off."""
+    names = ("event_drops", "loc_drops", "raw_agent_events", "raw_agent_loc", "agent_events_clean", "agent_loc")
+    last = date.fromisoformat(REPORT_AS_OF)
+    days = [last - timedelta(weeks=k) for k in (3, 2, 1, 0)]
+    tables = dict(zip(names, _tables(spark, data_dir, *names)))
+    return sunday_runs.sunday_runs(spark, tables, state_dir or new_run_dir(spark, "sunday_runs_from_files"), days, MIN_WEEK_ID)
