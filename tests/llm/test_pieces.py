@@ -27,3 +27,11 @@ def test_ids_agree_with_the_library_and_texts_come_back(spark):
         assert found[i]["decoded"] == text
     assert found[-1]["pieces"] == [] and found[-1]["decoded"] == ""
     assert sp.encode(df.limit(0), pieces).count() == 0
+
+
+def test_bytes_that_are_not_a_character_are_replaced():
+    import pyarrow as pa
+
+    pieces = sp.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    lists = pa.array([pieces.encode(["ok"])[0].as_py() + [pieces.bytes[0xFF]], None, []], pa.list_(pa.int32()))
+    assert pieces.decode(lists).to_pylist() == ["ok\ufffd", "", ""]

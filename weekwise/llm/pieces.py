@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
@@ -22,7 +23,7 @@ from weekwise.llm.words import chunks
 
 MARK = "▁"  # stands for a space
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-CACHED_WORDS = 100_000
+CACHED_WORDS = 300_000
 
 
 class Pieces:
@@ -36,7 +37,7 @@ class Pieces:
         byte = [re.fullmatch("<0x([0-9A-F]{2})>", p) for p in pieces]
         self.bytes = {int(m[1], 16): i for i, m in enumerate(byte) if m}
         self.raw = [bytes([int(m[1], 16)]) if m else b"" if s else p.replace(MARK, " ").encode() for p, m, s in zip(pieces, byte, special)]
-        self.longest = max(map(len, self.ids))
+        self.endings = {p[k:] for p in self.ids for k in range(len(p))}
         self.stable: dict[tuple[str, str], bool] = {}
         self.words: dict[str, list[int]] = {}
 
@@ -53,7 +54,7 @@ class Pieces:
     def _fits(self, before: str, piece: str) -> bool:
         found = self.stable.get((before, piece))
         if found is None:
-            if len(self.stable) > 20 * CACHED_WORDS:
+            if len(self.stable) > 5 * CACHED_WORDS:
                 self.stable.clear()
             found = self.stable[before, piece] = self.merge(before + piece) == ([before, piece] if before else [piece])
         return found
@@ -69,7 +70,10 @@ class Pieces:
                 same += 1
             del last[same + 1 :]
             for end in range(same + 1, len(word) + 1):
-                for start in range(max(end - self.longest, 0), end):
+                first = end - 1
+                while first and word[first - 1 : end] in self.endings:
+                    first -= 1
+                for start in range(first, end):
                     piece = word[start:end]
                     if (piece in self.ids or start == end - 1) and self._fits(last[start], piece):
                         last.append(piece)
@@ -100,9 +104,16 @@ class Pieces:
         stops = np.concatenate(([0], ends))[np.cumsum([0, *map(len, split)])]
         return pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(values, pa.int32()))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ids; bytes that aren't UTF-8 become replacement characters."""
+        ends = np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False))
+        raw = pa.array(self.raw, pa.binary()).take(ids.flatten())
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), raw), b"")
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([b.decode("utf-8", "replace") for b in joined.to_pylist()], pa.string())
+        return pc.utf8_slice_codeunits(texts, 1)
 
 
 def load(path: str) -> Pieces:
@@ -145,6 +156,6 @@ def decode(encoded: DataFrame, pieces: Pieces, column: str = "pieces", text: str
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                yield part, pa.array([shared.value.decode(ids or []) for ids in part.column(column).to_pylist()], pa.string())
+                yield part, shared.value.decode(part.column(column))
 
     return _adding(encoded, text, StringType(), make)
