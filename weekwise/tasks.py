@@ -313,16 +313,16 @@ def heavy_hitter_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- landing file drops ----------------------------------------------------------
 
 
-def ingest_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_event_files(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Land the event file drops; write landed rows and quarantined lines; return the landed rows."""
     drops, raw = _tables(spark, data_dir, "event_drops", "raw_agent_events")
-    return landing_jobs.ingest_events(drops, raw, new_run_dir(spark, "ingest_event_files"))
+    return landing_jobs.ingest_events(drops, raw, state_dir or new_run_dir(spark, "ingest_event_files"))
 
 
-def ingest_loc_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_loc_files(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Land the meter file drops; write landed rows and quarantined lines; return the landed rows."""
     drops, raw = _tables(spark, data_dir, "loc_drops", "raw_agent_loc")
-    return landing_jobs.ingest_loc(drops, raw, new_run_dir(spark, "ingest_loc_files"))
+    return landing_jobs.ingest_loc(drops, raw, state_dir or new_run_dir(spark, "ingest_loc_files"))
 
 
 def drop_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,16 +341,16 @@ def events_layout_write(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- incremental loads and refresh -------------------------------------------------
 
 
-def clean_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_events_incremental(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Load landed events one ingestion day at a time into a resumable state folder."""
     raw, existing = _tables(spark, data_dir, "raw_agent_events", "agent_events_clean")
-    return incremental.load_events_incremental(existing, raw, new_run_dir(spark, "clean_events_incremental"))
+    return incremental.load_events_incremental(existing, raw, state_dir or new_run_dir(spark, "clean_events_incremental"))
 
 
-def latest_loc_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_loc_incremental(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Upsert meter readings one ingestion day at a time into a resumable state folder."""
     raw, existing = _tables(spark, data_dir, "raw_agent_loc", "agent_loc")
-    return incremental.load_loc_incremental(existing, raw, new_run_dir(spark, "latest_loc_incremental"))
+    return incremental.load_loc_incremental(existing, raw, state_dir or new_run_dir(spark, "latest_loc_incremental"))
 
 
 def wbr_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
