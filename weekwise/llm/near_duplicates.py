@@ -25,6 +25,7 @@ from weekwise.llm.words import BASE, chunks, mix, sequence_hashes, word_hashes
 TRIES, LABEL, RINGS = 40, 12, 8
 BLOCK_NGRAMS = 1 << 19  # n-grams in a block of a large group
 BINS = 1024  # small groups are compared together in so many bins
+FILTER_BITS = 1 << 25  # of the filter that keeps texts without candidates out of the shuffle
 
 
 def prefix_length(threshold: float, recall: float, tries: int = TRIES, label: int = LABEL) -> int:
@@ -96,6 +97,19 @@ def compare(sizes: np.ndarray, ngrams: np.ndarray, side: np.ndarray, across: boo
     return out, by_position
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, id: str) -> DataFrame:
+    """The rows whose id is in ``wanted``, and a few others: a cheap cut before an exact join.
+
+    Hashed ids set bits in a bitmap of FILTER_BITS, held as whole numbers of 64 bits. So what is broadcast has at most
+    FILTER_BITS / 64 rows, however many ids there are; a full bitmap lets every row through.
+    """
+    bit = F.pmod(F.xxhash64(id), F.lit(FILTER_BITS))
+    mask = F.expr("shiftleft(1L, int(bit_ % 64))")
+    bitmap = wanted.select(bit.alias("bit_")).groupBy(F.expr("bit_ div 64").alias("cell_")).agg(F.bit_or(mask).alias("bits_"))
+    held = (F.expr("bit_ div 64") == F.col("cell_")) & (F.col("bits_").bitwiseAND(mask) != 0)
+    return rows.withColumn("bit_", bit).join(F.broadcast(bitmap), held, "left_semi").drop("bit_")
+
+
 def near_duplicates(
     docs: DataFrame,
     save: Callable[[DataFrame, str], DataFrame],
@@ -151,7 +165,7 @@ def near_duplicates(
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in ("id", "group", "blocks", "block")] + [ngrams], ["id", "group", "blocks", "block", "ngrams"])
 
     kind = given.schema["id"].dataType.simpleString()
-    held = given.join(placed, "id").dropDuplicates(["id"]).select("id", "group", "blocks", "block", "text")
+    held = likely_among(given, members.select(F.col("node").alias("id")), "id").join(placed, "id").dropDuplicates(["id"]).select("id", "group", "blocks", "block", "text")
     held = held.mapInArrow(sets, f"id {kind}, group {kind}, blocks int, block int, ngrams binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = held.withColumn("other", other).select(
