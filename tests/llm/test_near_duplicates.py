@@ -47,9 +47,10 @@ def rows():
     return [(i * 7 % 211, t) for i, t in enumerate(out)]
 
 
-@pytest.mark.parametrize("block", [nd.BLOCK_NGRAMS, 100])
-def test_matches_comparing_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, common", [(nd.BLOCK_NGRAMS, nd.COMMON), (100, 40)])
+def test_matches_comparing_all_pairs(spark, monkeypatch, block, common):
     monkeypatch.setattr(nd, "BLOCK_NGRAMS", block)
+    monkeypatch.setattr(nd, "COMMON", common)
     given = spark.createDataFrame([(i, t, 0) for i, t in rows()], "doc_id long, text string, copies int")
     found = nd.near_duplicates(given, lambda df, _: df.checkpoint())
     assert {r[0]: tuple(r)[1:] for r in found.collect()} == brute_force(rows())

@@ -25,6 +25,7 @@ from weekwise.llm.words import BASE, chunks, mix, sequence_hashes, word_hashes
 TRIES, LABEL, RINGS = 40, 12, 8
 BLOCK_NGRAMS = 1 << 19  # n-grams in a block of a large group
 BINS = 1024  # small groups are compared together in so many bins
+COMMON = 1000  # a text that more than one in so many rows has is common; there are fewer of these
 FILTER_BITS = 1 << 25  # of the filter that keeps texts without candidates out of the shuffle
 
 
@@ -144,7 +145,7 @@ def near_duplicates(
     schema = f"id {given.schema['id'].dataType.simpleString()}, same string, size long, labels binary"
     signed = save(given.withColumn("same", F.md5("text")).mapInArrow(sign, schema), "signed_texts")
     texts = signed.groupBy("same").agg(F.min("id").alias("copy_of"), F.count("*").alias("copies"))
-    first = signed.join(texts, "same").where("id = copy_of").dropDuplicates(["id"])
+    first = signed.join(texts.select("same", F.col("copy_of").alias("id")), ["id", "same"]).dropDuplicates(["id"])
 
     nodes = first.where("labels is not null").select(
         "id",
@@ -196,6 +197,9 @@ def near_duplicates(
     roots = components(linked.select(F.col("id").alias("a"), F.col("class").alias("b")), lambda df: save(df, "class_links"))
     counts = linked.groupBy("id").agg(F.sum("links").alias("links"))
     classes = texts.join(roots, F.col("copy_of") == F.col("node"), "left").join(counts, F.col("copy_of") == F.col("id"), "left")
-    return signed.select("id", "same").join(classes.drop("id"), "same").select(
-        F.col("id").alias(id), F.coalesce("root", "copy_of").alias("class_id"), "copy_of", "copies", F.coalesce("links", F.lit(0)).alias("links")
-    )
+    classes = save(classes.select("same", F.coalesce("root", "copy_of").alias("class_id"), "copy_of", "copies", F.coalesce("links", F.lit(0)).alias("links")), "classes")
+    # A text may be that of a third of all rows. Common texts are few, so they are broadcast and their rows stay where they are.
+    common = F.col("copies") > signed.count() // COMMON
+    rows, often = signed.select(F.col("id").alias(id), "same"), F.broadcast(classes.where(common))
+    rare = rows.join(often, "same", "left_anti").join(classes.where(~common), "same")
+    return rows.join(often, "same").unionByName(rare).drop("same")
