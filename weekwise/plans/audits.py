@@ -156,7 +156,7 @@ def late_arrival_weekly(cal: DataFrame, raw_events: DataFrame) -> DataFrame:
 
 def orphan_readings(raw_loc: DataFrame, raw_events: DataFrame, clean_events: DataFrame) -> DataFrame:
     """Meter readings whose job never appears in landed or cleaned events."""
-    known = raw_events.select("job_id").unionByName(clean_events.select("job_id")).where(F.col("job_id").isNotNull())
+    known = raw_events.select("job_id").unionByName(clean_events.select("job_id")).where(F.col("job_id").isNotNull()).distinct()
     return (
         raw_loc.where(F.col("job_id").isNotNull())
         .join(known, "job_id", "left_anti")
