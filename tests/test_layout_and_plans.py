@@ -70,3 +70,8 @@ def test_by_agent_type_equals_report_on_each_group(spark, sf_small):
         alone = report.wbr_report(cal, events.where(match), loc, tasks.REPORT_AS_OF, tasks.MIN_WEEK_ID)
         mine = grouped.where(match).drop("agent_type")
         assert rows_of(tuple(r) for r in mine.collect()) == rows_of(tuple(r) for r in alone.collect()), t
+
+
+def test_weekly_scan_is_bounded_by_the_reported_days(spark, sf_small):
+    scan = next(line for line in _plan(tasks.weekly_metrics(spark, sf_small)).splitlines() if "FileScan" in line and "date_key" in line)
+    assert ">= 20231201" in scan

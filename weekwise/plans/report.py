@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weekwise.functions.dates import date_key
 from weekwise.functions.numbers import INT, TENTHS, in_thousands, rate_pct
 from weekwise.operators import compare as C
 from weekwise.operators.joins import attach_week_start, join_null_safe
@@ -48,6 +49,16 @@ def report_spine(
     return spine
 
 
+def within_report(events: DataFrame, as_of: str | None, min_week_id: int) -> DataFrame:
+    """Events that a report's weeks can hold, by constant bounds that let the scan skip older and newer files.
+
+    The first week may begin in the December before its year. The join with the spine decides exactly.
+    """
+    end = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    first = (min_week_id // 100 - 1) * 10000 + 1201
+    return events.where((F.col("date_key") >= first) & (F.col("date_key") < date_key(end)))
+
+
 def _flag(c: str) -> Column:
     return F.max(F.when(F.col(c), 1).otherwise(0))
 
@@ -92,7 +103,8 @@ def weekly_metrics(
     by = list(by)
     spine = report_spine(cal, as_of, min_week_id, year_basis)
     day_to_row = F.broadcast(spine.select("date_key", *SERIES_KEY))
-    ev = events.select("date_key", "job_id", "account_id", "is_job_start", "is_job_complete", *by).join(
+    reported = within_report(events, as_of, min_week_id)
+    ev = reported.select("date_key", "job_id", "account_id", "is_job_start", "is_job_complete", *by).join(
         day_to_row, "date_key"
     )
     row_key = [*by, *SERIES_KEY]

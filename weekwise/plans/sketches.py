@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weekwise.plans.report import SERIES_KEY, _series_grid, report_spine
+from weekwise.plans.report import SERIES_KEY, _series_grid, report_spine, within_report
 
 
 def weekly_distinct_approx(
@@ -18,7 +18,7 @@ def weekly_distinct_approx(
     aggregation never shuffles distinct values. Empty rows are exactly 0.
     """
     spine = report_spine(cal, as_of, min_week_id)
-    ev = events.join(F.broadcast(spine.select("date_key", *SERIES_KEY)), "date_key")
+    ev = within_report(events, as_of, min_week_id).join(F.broadcast(spine.select("date_key", *SERIES_KEY)), "date_key")
     est = ev.groupBy(*SERIES_KEY).agg(
         F.approx_count_distinct(F.when(F.col("is_job_start"), F.col("job_id")), rsd).alias("s"),
         F.approx_count_distinct(F.when(F.col("is_job_complete"), F.col("job_id")), rsd).alias("c"),
