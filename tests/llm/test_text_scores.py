@@ -1,4 +1,4 @@
-"""The baseline agrees with plain counting; the model is a distribution and does better on held-out texts."""
+"""The baseline agrees with plain counting; the model is a distribution and knows what follows what."""
 
 import itertools
 import math
@@ -33,8 +33,21 @@ def test_scores(spark):
         assert (r["held_out"], r["n_tokens"], r["train_tokens"]) == (i % 4 == 0, len(own), n)
         assert r["n_known"] == sum(counts[t] > 0 for t in own)
         assert r["base_score"] == pytest.approx(sum(math.log10((counts[t] + 1) / (n + v + 1)) for t in own))
-    unseen = [r for r in found.values() if r["held_out"]]
-    assert sum(r["score"] for r in unseen) > sum(r["base_score"] for r in unseen)
+
+
+def test_different_texts_share_a_probability_of_one(spark):
+    rows = [(0, "ab ba", ""), *[(i, f"w{i}", "") for i in range(1, 2000)]]
+    scored = score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") > 0, lambda df, _: df.checkpoint()).collect()
+    assert 0 < sum(10 ** r["score"] for r in scored) <= 1
+
+
+def test_held_out_texts_score_higher_if_their_words_follow_the_learned_order(spark):
+    words = "ab cd ef gh".split()
+    ordered = [(i, " ".join(words[(i + k) % 4] for k in range(12)), "") for i in range(200)]
+    mixed = [(i, " ".join(words[i * k * k % 4] for k in range(12)), "") for i in range(201, 240, 2)]
+    scored = score_texts(spark.createDataFrame(ordered + mixed, SCHEMA), (F.col("doc_id") % 5 == 0) | (F.col("doc_id") > 200), lambda df, _: df.checkpoint())
+    unseen = [r for r in scored.collect() if r["held_out"]]
+    assert all((r["score"] > r["base_score"]) == (r["doc_id"] < 200) for r in unseen)
 
 
 def test_next_symbols_sum_to_one_and_the_longest_context_counts(spark):

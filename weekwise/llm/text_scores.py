@@ -1,9 +1,8 @@
 """Scoring texts by a language model learned from part of them, beside a word-frequency baseline.
 
-The model gives a token its frequency in training, smoothed with its spelling: (c + max(V p, 1)) / (N + V + 1), where p is
-the probability of its characters in the suffix tree. So common words count as words, and rare or new ones by how
-likely they are spelled. The floor of one count is the baseline's own: both give every new word at least that, so both sum to
-more than 1 over all conceivable words and can be compared.
+The score of a text is its probability in the suffix tree: that of each character after those before it, and of the end. The probabilities of all
+conceivable texts sum to 1. The baseline's don't: it gives each new word all that it has for unseen words, so it can score
+texts with many new words higher than any true distribution does.
 """
 
 from __future__ import annotations
@@ -89,7 +88,6 @@ def score_texts(docs: DataFrame, held_out: Column, save: Callable[[DataFrame, st
         stops = np.cumsum(lengths + 1) - 1  # after each text's words comes its end
         seen = np.insert(seen, np.cumsum(lengths), ends)
         sums = lambda x: np.add.reduceat(x, np.concatenate(([0], stops[:-1] + 1)))
-        spelled = np.power(10.0, np.maximum(model.value.log10(texts), -300))
         return pa.table(
             {
                 "id": table.column("id"),
@@ -98,7 +96,7 @@ def score_texts(docs: DataFrame, held_out: Column, save: Callable[[DataFrame, st
                 "n_known": pa.array(sums((seen > 0).astype(np.int64)), pa.int64()),
                 "train_tokens": pa.array(np.full(len(texts), tokens), pa.int64()),
                 "base_score": sums(np.log10((seen + 1) / (tokens + distinct + 1))),
-                "score": sums(np.log10((seen + np.maximum(distinct * spelled, 1)) / (tokens + distinct + 1))),
+                "score": sums(model.value.log10(texts)),
             }
         )
 
