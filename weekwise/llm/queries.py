@@ -77,7 +77,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document under a language model learned from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    return text_scores.score_texts(read(spark, data_dir, "documents"), held_out, saved)
+    return text_scores.score_texts(read(spark, data_dir, "documents"), held_out)
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:

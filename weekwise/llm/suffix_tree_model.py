@@ -1,13 +1,13 @@
 """A language model of texts: a probabilistic suffix tree over characters.
 
 A text is taken as its words in lower case (A-Z only), each followed by a space, and an end symbol. The tree holds contexts of
-up to five symbols. A context stays if it is frequent enough and if its next symbols differ enough from those of
-the context one symbol shorter; contexts it ends in stay with it. Each context's distribution is smoothed with
-that of the shorter one. A symbol is scored by the longest context in the tree that the text before it ends in.
+up to five symbols. A context stays if it was seen at least LEAST times and if its next symbols differ enough from those of
+the context one symbol shorter; contexts it ends in stay with it, and so do all of up to NEAR symbols. Each context's distribution
+is smoothed with that of the shorter one and sums to 1. A symbol is scored by the longest context in the tree that the text before it ends in.
 
-At most DEPTH / share contexts can pass the frequency test, whatever the size of the corpus, so the tree can be sent
-to every task. Word counts grow with the corpus and are never sent whole: they are dealt by word, and each shard
-of documents gets the counts of its own words back.
+The tree grows with the corpus, so it is never held whole. Contexts of up to NEAR symbols are few, whatever the size of the corpus,
+and go to every task. Longer ones are dealt by their latest NEAR symbols, so that each part of the tree is built on its own,
+and a shard of texts gets the probabilities of just those symbols after contexts that it holds.
 """
 
 from __future__ import annotations
@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 from weekwise.llm.words import chunks
 
-DEPTH, DIRECT = 5, 3  # symbols in a context; in one that is looked up at once
+DEPTH, NEAR = 5, 2  # symbols in the longest contexts; in those that every task has
+LEAST = 2  # times that a context must have been seen
+GAIN = 20.0  # least improvement in log probability of what follows a context over the shorter context
 BITS, SYMBOLS = 6, 64
+NEAR_CONTEXTS = SYMBOLS**NEAR
 PAD, END, OTHER, SPACE = 0, 1, 2, 3  # before the text, after it, any byte that has no symbol of its own, after a word
 AT_ONCE = 1 << 20  # bytes of text that are scored together
 OTHER_BYTES = 190  # byte values that share OTHER
@@ -44,139 +47,126 @@ def symbol_table(byte_counts: np.ndarray) -> np.ndarray:
     return table
 
 
-def _stream(texts: list[bytes], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as symbols, padded before each, and for each symbol its context's symbols as one number, the latest lowest."""
+def _grams(texts: list[bytes], table: np.ndarray) -> np.ndarray:
+    """For each symbol of all texts, its context's symbols and itself as one number, the symbol lowest, then the latest before it."""
     pad = b"\x0b" * DEPTH
-    symbols = table[np.frombuffer(pad + (b"\n" + pad).join(texts) + b"\n", np.uint8)]
-    context = np.zeros(len(symbols), np.uint32)
-    for back in range(DEPTH, 0, -1):
-        context <<= np.uint32(BITS)
-        context[back:] |= symbols[: len(symbols) - back]
-    return symbols, context
+    symbols = table[np.frombuffer(pad + (b"\n" + pad).join(map(normal, texts)) + b"\n", np.uint8)]
+    grams = np.zeros(len(symbols), np.uint64)
+    for back in range(DEPTH, -1, -1):
+        grams <<= np.uint64(BITS)
+        grams[back:] |= symbols[: len(symbols) - back]
+    return grams[symbols != PAD]
+
+
+def latest(grams: np.ndarray) -> np.ndarray:
+    """The latest NEAR symbols of each gram's context."""
+    return (grams >> np.uint64(BITS)) & np.uint64(NEAR_CONTEXTS - 1)
+
+
+def _parts(texts: list[bytes]) -> Iterator[list[bytes]]:
+    sizes = np.cumsum([len(t) for t in texts]) // AT_ONCE
+    edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+    return (texts[a:b] for a, b in zip(edges[:-1], edges[1:]) if a < b)
 
 
 def _summed(packed: np.ndarray) -> np.ndarray:
     """Add up counts, held in the low bits, of equal values in the high bits."""
+    if not len(packed):
+        return packed
     packed = np.sort(packed)
     new = np.flatnonzero(np.concatenate(([True], packed[1:] >> np.uint64(COUNT_BITS) != packed[:-1] >> np.uint64(COUNT_BITS))))
     counts = np.add.reduceat(packed & np.uint64((1 << COUNT_BITS) - 1), new)
     return (packed[new] >> np.uint64(COUNT_BITS) << np.uint64(COUNT_BITS)) | counts
 
 
-def kept_contexts(grams: np.ndarray, counts: np.ndarray, root: np.ndarray, least: float, gain: float) -> list[tuple[int, int, bytes]]:
-    """Of all contexts with the same latest symbol, those that stay: depth, context, log10 probabilities of the next symbol.
+def count_grams(training: list[bytes], others: list[bytes], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of all texts in ascending order, and how often each occurs in the training texts."""
+    found = [np.zeros(0, np.uint64)]
+    for texts, one in ((training, 1), (others, 0)):
+        found += [_summed((_grams(part, table) << np.uint64(COUNT_BITS)) | np.uint64(one)) for part in _parts(texts)]
+    total = _summed(np.concatenate(found))
+    return total >> np.uint64(COUNT_BITS), (total & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64)
+
+
+def near_contexts(counts: np.ndarray) -> np.ndarray:
+    """The distribution of the next symbol after each NEAR symbols, from the counts of all runs of NEAR + 1 symbols."""
+    root = counts.reshape(-1, SYMBOLS).sum(axis=0) + 1.0
+    root[PAD] = 1e-9
+    near = (root / root.sum()).reshape(1, SYMBOLS)
+    for depth in range(1, NEAR + 1):
+        own = counts.reshape(-1, SYMBOLS**depth, SYMBOLS).sum(axis=0)
+        up = np.tile(near, (SYMBOLS, 1))
+        n, kinds = own.sum(axis=1, keepdims=True), (own > 0).sum(axis=1, keepdims=True)
+        near = np.where(n >= LEAST, (own + kinds * up) / np.maximum(n + kinds, 1), up)
+    return near
+
+
+def probabilities(grams: np.ndarray, counts: np.ndarray, near: np.ndarray, gain: float = GAIN) -> np.ndarray:
+    """The log10 probability of each gram's last symbol by the longest context in the tree.
 
-    ``grams`` are contexts of DEPTH symbols with the next symbol lowest. ``root`` is the distribution without context.
+    ``grams`` are distinct and hold all that were counted with the same latest NEAR symbols of context; counts may be 0.
     """
-    dense, found = {}, {}
-    parents = {0: root}
-    for depth in range(1, DEPTH + 1):
-        cut = grams & np.uint64((1 << BITS * (depth + 1)) - 1)
-        context = (cut >> np.uint64(BITS)).astype(np.int64)
-        symbol = (cut & np.uint64(SYMBOLS - 1)).astype(np.int64)
-        order = np.argsort(context, kind="stable")
-        edges = np.flatnonzero(np.concatenate(([True], np.diff(context[order]) != 0)))
-        total = np.add.reduceat(counts[order], edges)
-        frequent = total >= least
-        ids = context[order][edges][frequent]
-        table = np.zeros((len(ids), SYMBOLS))
-        if len(ids):
-            row = np.minimum(np.searchsorted(ids, context), len(ids) - 1)
-            own = ids[row] == context
-            np.add.at(table, (row[own], symbol[own]), counts[own])
-        up = np.array([parents[c & ((1 << BITS * (depth - 1)) - 1)] for c in ids.tolist()]).reshape(-1, SYMBOLS)
-        n, kinds = table.sum(axis=1, keepdims=True), (table > 0).sum(axis=1, keepdims=True)
-        smooth = (table + kinds * up) / np.maximum(n + kinds, 1)
-        divergence = np.where(table > 0, table * np.log(np.maximum(table / np.maximum(n, 1), 1e-300) / np.maximum(up, 1e-300)), 0).sum(axis=1)
-        parents = dict(zip(ids.tolist(), smooth))
-        dense[depth] = parents
-        found[depth] = {c for c, d in zip(ids.tolist(), divergence.tolist()) if d >= gain}
-    for depth in range(DEPTH, 1, -1):
-        found[depth - 1] |= {c & ((1 << BITS * (depth - 1)) - 1) for c in found[depth]}
-    return [(d, c, np.log10(dense[d][c]).astype(np.float32).tobytes()) for d in found for c in sorted(found[d])]
+    best = p = near[latest(grams), grams & np.uint64(SYMBOLS - 1)]
+    levels = []
+    for depth in range(NEAR + 1, DEPTH + 1):
+        ends, first, end = np.unique(grams & np.uint64((1 << BITS * (depth + 1)) - 1), return_index=True, return_inverse=True)
+        contexts, context = np.unique(ends >> np.uint64(BITS), return_inverse=True)
+        own, up = np.bincount(end, counts, len(ends)), p[first]
+        n, kinds = np.bincount(context, own, len(contexts)), np.bincount(context, own > 0, len(contexts))
+        better = own * np.log(np.maximum(own, 1) / np.maximum(n, 1)[context] / up)
+        stays = (n >= LEAST) & (np.bincount(context, better, len(contexts)) >= gain)
+        p = np.where(n[context] >= LEAST, (own + kinds[context] * up) / np.maximum(n + kinds, 1)[context], up)[end]
+        levels.append((p, stays, context[end]))
+    kept = np.zeros(len(grams), bool)
+    for longer, stays, context in reversed(levels):
+        now = (stays | (np.bincount(context, kept, len(stays)) > 0))[context]  # also if a longer context that stays ends in it
+        best = np.where(now & ~kept, longer, best)
+        kept = now
+    return np.log10(best).astype(np.float32)
 
 
 class SuffixTree:
-    """The kept contexts as lookup tables; scores many texts at once."""
-
-    def __init__(self, table: np.ndarray, root: np.ndarray, rows: list[tuple[int, int, bytes]]):
-        rows = sorted(rows)
-        self.table = table
-        self.scores = np.concatenate([np.log10(root).astype(np.float32), *[np.frombuffer(r[2], np.float32) for r in rows]])
-        number = {(d, c): i for i, (d, c, _) in enumerate(rows, 1)}
-        self.direct = np.zeros((SYMBOLS,) * DIRECT, np.int32)
-        self.deeper = [np.full((len(rows) + 1) * SYMBOLS, -1, np.int32) for _ in range(DIRECT, DEPTH)]
-        for (depth, context), i in number.items():
-            if depth <= DIRECT:
-                path = tuple((context >> BITS * k) & (SYMBOLS - 1) for k in range(depth - 1, -1, -1))
-                self.direct[(..., *path)] = i
-            else:
-                parent = number[depth - 1, context & ((1 << BITS * (depth - 1)) - 1)]
-                self.deeper[depth - 1 - DIRECT][parent * SYMBOLS + (context >> BITS * (depth - 1))] = i
+    """The part of the tree that some texts need: their distinct grams in ascending order with log10 probabilities."""
+
+    def __init__(self, table: np.ndarray, grams: np.ndarray, scores: np.ndarray):
+        self.table, self.grams, self.scores = table, grams, scores
 
     def log10(self, texts: list[bytes]) -> np.ndarray:
         """The log10 probability of each word of each text and of the text's end, given what stands before."""
-        sizes = np.cumsum([len(t) for t in texts]) // AT_ONCE
-        edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
-        return np.concatenate([self._log10(texts[a:b]) for a, b in zip(edges[:-1], edges[1:])])
+        return np.concatenate([np.zeros(0), *map(self._log10, _parts(texts))])
 
     def _log10(self, texts: list[bytes]) -> np.ndarray:
-        symbols, context = _stream([normal(t) for t in texts], self.table)
-        state = self.direct.ravel()[context & np.uint32((1 << BITS * DIRECT) - 1)]
-        for k, children in enumerate(self.deeper, DIRECT):
-            child = children[state * SYMBOLS + ((context >> np.uint32(BITS * k)) & np.uint32(SYMBOLS - 1)).astype(np.int32)]
-            state = np.where(child >= 0, child, state)
-        scores = self.scores[state * SYMBOLS + symbols].astype(np.float64)
-        scores[symbols == PAD] = 0
+        grams = _grams(texts, self.table)
+        symbols = grams & np.uint64(SYMBOLS - 1)
+        scores = self.scores[np.searchsorted(self.grams, grams)].astype(np.float64)
         scores[symbols == OTHER] -= np.log10(OTHER_BYTES)
         ends = np.flatnonzero((symbols == SPACE) | (symbols == END))
         return np.add.reduceat(scores, np.concatenate(([0], ends[:-1] + 1)))
 
 
-def fit(docs: DataFrame, text: str = "text", share: float = 1e-6, gain: float = 20.0) -> SuffixTree:
-    """Learn from all rows. Null texts count as empty.
+def fit(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
+    """Learn from all rows the symbol of each byte value and the distributions after NEAR symbols. Null texts count as empty."""
 
-    ``share`` is the least share of all symbols that follow a context that may stay, and ``gain`` the least improvement
-    in log probability of what follows it over the shorter context.
-    """
+    def summed(count: DataFrame, size: int) -> np.ndarray:
+        found = count.groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+        total = np.zeros(size, np.int64)
+        total[found.column("key").to_numpy()] = found.column("n").to_numpy()
+        return total
 
     def count_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(256, np.int64)
         for _, texts in chunks(batches, text):
             total += np.bincount(np.frombuffer(b"\n".join(map(normal, texts)) + b"\n", np.uint8), minlength=256)
-        yield pa.RecordBatch.from_pydict({"byte": pa.array(range(256), pa.int32()), "n": total})
-
-    counted = docs.select(text).mapInArrow(count_bytes, "byte int, n long").groupBy("byte").agg(F.sum("n")).collect()
-    byte_counts = np.zeros(256, np.int64)
-    for byte, n in counted:
-        byte_counts[byte] = n
-    table = symbol_table(byte_counts)
-    root = np.bincount(table, weights=byte_counts, minlength=SYMBOLS) + 1.0
-    root[PAD] = 1e-9
-    root /= root.sum()
-    least = max(share * byte_counts.sum(), 1)
+        yield pa.RecordBatch.from_pydict({"key": pa.array(range(256), pa.int32()), "n": total})
+
+    table = symbol_table(summed(docs.select(text).mapInArrow(count_bytes, "key int, n long"), 256))
+    runs = SYMBOLS ** (NEAR + 1)
 
-    def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.uint64)
+    def count_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(runs, np.int64)
         for _, texts in chunks(batches, text):
-            symbols, context = _stream([normal(t) for t in texts], table)
-            real = symbols != PAD
-            grams = (context[real].astype(np.uint64) << np.uint64(BITS)) | symbols[real]
-            total = _summed(np.concatenate([total, (grams << np.uint64(COUNT_BITS)) | np.uint64(1)]))
-        latest = (total >> np.uint64(COUNT_BITS + BITS)) & np.uint64(SYMBOLS - 1)
-        for symbol in range(SYMBOLS):
-            if len(own := total[latest == symbol]):
-                yield pa.RecordBatch.from_pydict({"latest": pa.array([symbol], pa.int32()), "grams": pa.array([own.tobytes()], pa.binary())})
-
-    def keep(grams: pa.Table) -> pa.Table:
-        packed = np.frombuffer(b"".join(grams.column("grams").to_pylist()), np.uint64)
-        codes = packed >> np.uint64(COUNT_BITS)
-        counts = (packed & np.uint64((1 << COUNT_BITS) - 1)).astype(np.int64)
-        rows = kept_contexts(codes, counts, root, least, gain)
-        return pa.table(
-            {"depth": pa.array([r[0] for r in rows], pa.int32()), "context": pa.array([r[1] for r in rows], pa.int64()), "scores": pa.array([r[2] for r in rows], pa.binary())}
-        )
-
-    grams = docs.select(text).mapInArrow(count_grams, "latest int, grams binary")
-    kept = grams.groupBy("latest").applyInArrow(keep, "depth int, context long, scores binary")
-    return SuffixTree(table, root, [(r[0], r[1], bytes(r[2])) for r in kept.toLocalIterator()])
+            total += np.bincount((_grams(texts, table) & np.uint64(runs - 1)).astype(np.int64), minlength=runs)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"key": pa.array(seen, pa.int32()), "n": total[seen]})
+
+    return table, near_contexts(summed(docs.select(text).mapInArrow(count_runs, "key int, n long"), runs))
