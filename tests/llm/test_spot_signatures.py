@@ -20,6 +20,14 @@ def test_signatures_follow_anchors(spark):
     assert none[:3] == [[], [], []]
 
 
+def test_one_common_word_changes_only_the_signatures_near_it(spark):
+    words = [f"w{i}" for i in range(80)]
+    plain, *edited = fingerprints(spark, [" ".join(words), *(" ".join([*words[:at], "the", *words[at:]]) for at in (0, 40, 80))])
+    assert len(plain) == 80
+    for own in edited:
+        assert len(set(plain) & set(own)) / len(set(plain) | set(own)) > 0.8
+
+
 def test_likeness(spark):
     pairs = [([1, 2, 3], [2, 3, 4], 0.5), ([], [], 1.0), ([1], [], 0.0), ([7, 8], [7, 8], 1.0), ([1], [2], 0.0), ([1], list(range(1, 5)), 0.25)]
     df = spark.createDataFrame(pairs, "a array<long>, b array<long>, expected double")

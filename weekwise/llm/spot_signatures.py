@@ -2,8 +2,9 @@
 
 A spot is a common word (an anchor); its signature is the chain of the next content
 words, those that are not anchors themselves. Running text is full of anchors, whereas menus,
-tables and link lists have few, so the signatures follow what a document says. The fingerprint is
-the set of all signatures.
+tables and link lists have few, so the signatures follow what a document says. Where no anchor stands among the last
+GAP words, as in languages without anchors here, every word starts a chain. So one word more or less changes only the
+signatures near it. The fingerprint is the set of all signatures.
 
 Two sets can only be alike to a degree of ``t`` if the smaller has at least ``t`` times the members of the
 larger. Sets are therefore dealt to partitions by length, each spanning a factor of 1/t, and sets of partitions
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHAIN = 3  # content words in a signature
+GAP = 10  # words without an anchor after which every word starts a chain
 LEAST = 0.01  # likeness below which a comparison counts as 0
 
 #: Common words of English, German, French and Spanish.
@@ -31,7 +33,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "signature
     """Add the column ``name``: the distinct signatures of ``text`` as a sorted array of 32-bit hashes.
 
     Words are compared in lower case and without punctuation. A text without any anchor has a signature for
-    each of its words instead; a text without words (null, empty, blank) has none. At the end of a text chains
+    each of its words; a text without words (null, empty, blank) has none. At the end of a text chains
     are shorter. Equal texts have equal fingerprints.
     """
     words, content, anchors = (f"{name}_{part}" for part in ("words", "content", "anchors"))
@@ -48,10 +50,15 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "signature
     def chain_at(start: Column) -> Column:
         return F.hash(*[F.get(content, start + k) for k in range(chain)])
 
-    # Before the anchor numbered k at position i stand i - k content words, so its chain starts at that one.
-    chains = F.when(F.size(anchors) > 0, F.transform(anchors, lambda i, k: chain_at(i - k))).otherwise(
-        F.transform(content, lambda _, i: chain_at(i))
-    )
+    def starts(i: Column, k: Column) -> Column:
+        """Content words that start a chain: the one after the anchor numbered k at position i, and those from GAP words on up to the next anchor."""
+        after = i - k  # before the anchor stand so many content words
+        end = F.coalesce(F.get(anchors, k + 1) - k - 1, F.size(content))
+        return F.when(end > after + GAP, F.concat(F.array(after), F.sequence(after + GAP, end - 1))).otherwise(F.array(after))
+
+    before = F.coalesce(F.get(anchors, F.lit(0)), F.size(content))  # content words before the first anchor
+    leading = F.when(before > 0, F.sequence(F.lit(0), before - 1)).otherwise(F.array().cast("array<int>"))
+    chains = F.transform(F.concat(leading, F.flatten(F.transform(anchors, starts))), chain_at)
     return placed.withColumn(name, F.sort_array(F.array_distinct(chains))).drop(words, content, anchors)
 
 
