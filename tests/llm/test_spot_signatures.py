@@ -29,7 +29,7 @@ def test_one_common_word_changes_only_the_signatures_near_it(spark):
 
 
 def test_likeness(spark):
-    pairs = [([1, 2, 3], [2, 3, 4], 0.5), ([], [], 1.0), ([1], [], 0.0), ([7, 8], [7, 8], 1.0), ([1], [2], 0.0), ([1], list(range(1, 5)), 0.25)]
+    pairs = [([1, 2, 3], [2, 3, 4], 0.5), ([], [], 1.0), ([1], [], 0.0), ([7, 8], [7, 8], 1.0), ([1], [2], 0.0), ([1], list(range(1, 5)), 0.25), ([1], list(range(1, 401)), 0.0025)]
     df = spark.createDataFrame(pairs, "a array<long>, b array<long>, expected double")
     assert df.where(likeness(F.col("a"), F.col("b")) != F.col("expected")).count() == 0
     assert df.where(likeness(F.col("a"), F.col("b"), 0.3) != F.when(F.col("expected") > 0.3, F.col("expected")).otherwise(0)).count() == 0

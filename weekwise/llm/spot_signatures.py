@@ -7,8 +7,7 @@ GAP words, as in languages without anchors here, every word starts a chain. So o
 signatures near it. The fingerprint is the set of all signatures.
 
 Two sets can only be alike to a degree of ``t`` if the smaller has at least ``t`` times the members of the
-larger. Sets are therefore dealt to partitions by length, each spanning a factor of 1/t, and sets of partitions
-that aren't neighbours are never compared.
+larger. If only likenesses from ``t`` on matter, sets whose lengths are too far apart for that are not intersected.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 
 CHAIN = 3  # content words in a signature
 GAP = 10  # words without an anchor after which every word starts a chain
-LEAST = 0.01  # likeness below which a comparison counts as 0
 
 #: Common words of English, German, French and Spanish.
 ANCHORS = (
@@ -62,20 +60,17 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "signature
     return placed.withColumn(name, F.sort_array(F.array_distinct(chains))).drop(words, content, anchors)
 
 
-def likeness(one: Column, other: Column, least: float = LEAST) -> Column:
-    """Jaccard likeness of two fingerprints, 0 where it is under ``least``; two empty fingerprints are alike (1).
+def likeness(one: Column, other: Column, least: float = 0.0) -> Column:
+    """Jaccard likeness of two fingerprints; two empty fingerprints are alike (1).
 
-    Pairs from length partitions that aren't neighbours can't reach ``least`` and are not intersected.
+    With ``least``, likenesses under it are 0, and pairs whose lengths rule it out are not intersected.
     """
-
-    def partition(signatures: Column) -> Column:
-        return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1))) / F.log(F.lit(1 / least)))
-
+    smaller, larger = F.least(F.size(one), F.size(other)), F.greatest(F.size(one), F.size(other))
     shared = F.size(F.array_intersect(one, other))
     jaccard = shared / (F.size(one) + F.size(other) - shared)
     return (
         F.when(one == other, 1.0)
-        .when((F.size(one) == 0) | (F.size(other) == 0) | (F.abs(partition(one) - partition(other)) > 1), 0.0)
+        .when((smaller == 0) | (smaller < larger * F.lit(least)), 0.0)
         .otherwise(F.when(jaccard >= least, jaccard).otherwise(0.0))
     )
 
