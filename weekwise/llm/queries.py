@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekwise.llm import languages, mixing, near_duplicates, repeated_passages, text_scores, top_scores, url_rules
+from weekwise.llm import languages, mixing, near_duplicates, packing, repeated_passages, text_scores, top_scores, url_rules
 from weekwise.llm import pieces as sentence_pieces
 from weekwise.sources.tables import new_run_dir, table_path
 
@@ -107,3 +108,11 @@ def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = No
 def default_model() -> str:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """The pieces of all documents that fill sequences of 2,048 tokens, with a checksum of each piece's ids."""
+    definition = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text()
+    pieces = packing.pack(read(spark, data_dir, "documents"), definition)
+    length = F.expr("octet_length(ids) div 4").alias("length")
+    return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
