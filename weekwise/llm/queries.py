@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weekwise.llm import languages, mixing, near_duplicates, packing, repeated_passages, text_scores, top_scores, url_rules
+from weekwise.llm import languages, mixing, near_duplicates, packing, repeated_passages, text_scores, top_scores, url_rules, whitening
 from weekwise.llm import pieces as sentence_pieces
 from weekwise.sources.tables import new_run_dir, table_path
 
@@ -116,3 +116,30 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
     pieces = packing.pack(read(spark, data_dir, "documents"), definition)
     length = F.expr("octet_length(ids) div 4").alias("length")
     return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the 32 directions in which the vectors vary most, each scaled to variance 1; one row a vector and direction.
+
+    ``deviation`` is the exact squared distance from the mean, times the squared number of vectors; null where it exceeds 64 bits.
+    """
+    whole = top_scores.whole_components(read(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("x")), "x", 64)
+    moved = whole.withColumn("x", F.transform("x", lambda x: x + 1_000_000))
+    vectors = saved(whitening.of_one_length(moved, "x"), "whole_vectors")
+    model = whitening.fit(vectors, 32, "x")
+    whitened = whitening.whiten(vectors, model, "x")
+    error = whitening.identity_error(whitened, len(model.eigenvalues))
+    exact = lambda column: column.cast("decimal(38,0)")
+    distance = F.zip_with("x", F.array(*[F.lit(str(s)).cast("decimal(38,0)") for s in model.sums]), lambda x, s: exact(x * F.lit(model.n) - s))
+    squared = F.aggregate(distance, exact(F.lit(0)), lambda total, d: exact(total + exact(d * d)))
+    share = F.array(*[F.lit(float(e / model.trace)) for e in model.eigenvalues])
+    rows = whitened.select("vec_id", squared.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(share, "at").cast("double").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
