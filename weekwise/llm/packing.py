@@ -12,9 +12,10 @@ queue holds the few that can still win. Lengths that are powers of two are looke
 from __future__ import annotations
 
 import re
-from collections import deque
+from array import array
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ TEXT_AT_ONCE = 1 << 21  # characters of a text that are split into words togethe
 CACHED_WORDS = 1_000_000
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 AMID_SPACE = re.compile(r" (?=\s)(?<=\s )")  # a space with white space on both sides
+SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,:;!?]*)")  # the tokenizer parts letters and marks, and splits neither
+BYTE_SYMBOLS = [*range(33, 127), *range(161, 173), *range(174, 256)]  # byte values that stand for themselves in a tokenizer's file
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in BYTE_SYMBOLS)}  # the others
 SENTENCE_END = re.compile(r"""[.!?…。！？]["')\]»“”’]*$""")
 
 
@@ -50,23 +54,31 @@ class Tokenizer:
         self.begins_with_space = np.array([t[:1].isspace() for t in tokens])
         self.ends_sentence = np.array([bool(SENTENCE_END.search(t)) for t in tokens])
         self.ends_line = np.array(["\n" in t for t in tokens])
+        self.marks: dict[str, array] = {}
         self._forget()
 
     def __reduce__(self):
         return Tokenizer, (self.definition,)
 
     def _forget(self) -> None:
-        """Words by number; the ids of word i are ids[begins[i] : begins[i + 1]]."""
-        self.numbers: dict[str, int] = {}
-        self.begins, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-
-    def _learn(self, words: list[str]) -> None:
-        if words:
-            found = self.library.encode_batch([w[1:] if w[:1] == " " else " " + w for w in words], add_special_tokens=False)
-            ids = [e.ids for e in found]
-            self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
-            self.begins = np.concatenate((self.begins, self.begins[-1] + np.cumsum([len(i) for i in ids])))
-            self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.uint32)))
+        """Words by number, in the order they were met; the ids of word i are ids[begins[i] : begins[i + 1]]."""
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.begins, self.ids = array("q", [0]), array("I")
+
+    def _ids(self, word: str) -> Iterable[int]:
+        """The ids of a word with the space before it."""
+        simple = SIMPLE_WORD.fullmatch(word)
+        if not simple:
+            word = word[1:] if word[:1] == " " else " " + word
+            return self.library.encode(word, add_special_tokens=False).ids
+        letters, marks = simple.groups()
+        if marks:
+            known = self.numbers.get(letters, len(self.begins))
+            own = self.ids[self.begins[known] : self.begins[known + 1]] if known < len(self.begins) - 1 else array("I", self._ids(letters))
+            if marks not in self.marks:
+                self.marks[marks] = array("I", self.library.encode(marks, add_special_tokens=False).ids)
+            return own + self.marks[marks]
+        return [t.id for t in self.library.model.tokenize("Ġ" + letters.encode().decode("latin-1").translate(BYTE_LETTERS))]
 
     def _encode_part(self, text: str) -> np.ndarray:
         if AMID_SPACE.search(text):
@@ -75,12 +87,16 @@ class Tokenizer:
         words[0] = " " + words[0]  # no space stands before it; no other word holds one, so this marks it
         if len(self.numbers) > CACHED_WORDS:
             self._forget()
-        self._learn(list(set(words) - self.numbers.keys()))
         used = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        begins = self.begins[used]
-        lengths = self.begins[used + 1] - begins
+        new = len(self.numbers) - len(self.begins) + 1
+        for word in reversed([*islice(reversed(self.numbers), new)]):
+            self.ids.extend(self._ids(word))
+            self.begins.append(len(self.ids))
+        every = np.frombuffer(self.begins, np.int64)
+        begins = every[used]
+        lengths = every[used + 1] - begins
         ends = np.cumsum(lengths)
-        return self.ids[np.repeat(begins - ends + lengths, lengths) + np.arange(ends[-1])]
+        return np.frombuffer(self.ids or b"", np.uint32)[np.repeat(begins - ends + lengths, lengths) + np.arange(ends[-1])]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
