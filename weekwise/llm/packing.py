@@ -28,10 +28,11 @@ from weekwise.llm.words import chunks
 SENTENCE_COST, WORD_COST = 2.0, 64.0  # of a cut, in tokens of padding
 TOKENS_AT_ONCE = 1 << 20  # tokens for which cuts are chosen together
 TEXT_AT_ONCE = 1 << 21  # characters of a text that are split into words together
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 AMID_SPACE = re.compile(r" (?=\s)(?<=\s )")  # a space with white space on both sides
-SIMPLE_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,:;!?]*)")  # the tokenizer parts letters and marks, and splits neither
+LETTERS, MARKS = "[A-Za-zÀ-ÖØ-öø-ɏ]", "[.,:;!?]"
+SIMPLE_WORD = re.compile(f"({LETTERS}+)({MARKS}*\\n(?={LETTERS})|{MARKS}*)((?<=\\n).*)?", re.DOTALL)  # a tokenizer always splits these parts, and no letters or marks
 BYTE_SYMBOLS = [*range(33, 127), *range(161, 173), *range(174, 256)]  # byte values that stand for themselves in a tokenizer's file
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in BYTE_SYMBOLS)}  # the others
 SENTENCE_END = re.compile(r"""[.!?…。！？]["')\]»“”’]*$""")
@@ -65,20 +66,24 @@ class Tokenizer:
         self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
         self.begins, self.ids = array("q", [0]), array("I")
 
-    def _ids(self, word: str) -> Iterable[int]:
-        """The ids of a word with the space before it."""
-        simple = SIMPLE_WORD.fullmatch(word)
+    def _ids(self, word: str) -> array:
+        """The ids of a word with the space before it, or of one marked as having none."""
+        spaced = word[:1] != " "
+        simple = SIMPLE_WORD.fullmatch(word, 0 if spaced else 1)
         if not simple:
-            word = word[1:] if word[:1] == " " else " " + word
-            return self.library.encode(word, add_special_tokens=False).ids
-        letters, marks = simple.groups()
+            return array("I", self.library.encode(" " + word if spaced else word[1:], add_special_tokens=False).ids)
+        letters, marks, line = simple.groups()
+        known = self.numbers.get(letters, len(self.begins)) if spaced and marks else len(self.begins)
+        if known < len(self.begins) - 1:
+            ids = self.ids[self.begins[known] : self.begins[known + 1]]
+        else:
+            symbols = letters if letters.isascii() else letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = array("I", [t.id for t in self.library.model.tokenize("Ġ" + symbols if spaced else symbols)])
         if marks:
-            known = self.numbers.get(letters, len(self.begins))
-            own = self.ids[self.begins[known] : self.begins[known + 1]] if known < len(self.begins) - 1 else array("I", self._ids(letters))
             if marks not in self.marks:
                 self.marks[marks] = array("I", self.library.encode(marks, add_special_tokens=False).ids)
-            return own + self.marks[marks]
-        return [t.id for t in self.library.model.tokenize("Ġ" + letters.encode().decode("latin-1").translate(BYTE_LETTERS))]
+            ids = ids + self.marks[marks]
+        return ids + self._ids(" " + line) if line else ids
 
     def _encode_part(self, text: str) -> np.ndarray:
         if AMID_SPACE.search(text):
