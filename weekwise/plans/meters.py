@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weekwise.functions import text as T
 from weekwise.functions.numbers import INT
+from weekwise.operators.asof import attach_latest
 from weekwise.operators.sequence import lag_within_key
 from weekwise.plans.loads import latest_readings
 
@@ -94,3 +95,12 @@ def meter_event_reconciliation(raw_loc: DataFrame, events: DataFrame) -> DataFra
         )
     )
     return per_job.where((F.col("before_first_event") > 0) | (F.col("after_last_event") > 0))
+
+
+def event_loc_in_force(raw_events: DataFrame, raw_loc: DataFrame) -> DataFrame:
+    """Every landed event with the transformed lines that its job had metered by then, and when they were read; NULL before the first reading."""
+    readings = raw_loc.where(F.col("metered_amount").isNotNull() & (T.clean_agent_type("agent_type") == "transformation")).select(
+        "job_id", "event_timestamp", "raw_loc_id", F.col("metered_amount").alias("loc_in_force"), F.col("event_timestamp").alias("read_at")
+    )
+    events = raw_events.select("raw_event_id", "job_id", "event_timestamp")
+    return attach_latest(events, readings, "job_id", "event_timestamp", "raw_loc_id", ["loc_in_force", "read_at"])

@@ -93,6 +93,8 @@ RESTATEMENT = columns(
     "t4w decimal(38,1), t4w_pct decimal(38,1), ytd decimal(38,1), ytd_pct decimal(38,1)"
 )
 
+ERROR_TRIAGE = columns("sample_id bigint, message string, failure_class string")
+
 QUARANTINE = columns("feed string, source_file string, line_no bigint, reason string")
 
 TABLES = {
@@ -103,6 +105,7 @@ TABLES = {
     "event_drops": EVENT_DROPS,
     "loc_drops": LOC_DROPS,
     "dim_calendar": DIM_CALENDAR,
+    "error_triage": ERROR_TRIAGE,
 }
 
 EVENT_KEY = ("event_timestamp", "job_id", "agent_id", "job_event_name")

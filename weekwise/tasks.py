@@ -13,7 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from weekwise.plans import calendar as cal_plan
-from weekwise.plans import accounts, audits, errors, jobs, layout, loads, meters, report, sketches
+from weekwise.plans import account_ids, accounts, audits, error_clusters, errors, incidents, job_tables, jobs, layout, loads, meters, report, sketches
 from weekwise.plans import incremental, landing_jobs, models, refresh, restatement, sunday_runs
 from weekwise.sources import landing
 from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC
@@ -446,3 +446,51 @@ def sunday_runs_from_files(spark: SparkSession, data_dir: str, state_dir: str |
     days = [last - timedelta(weeks=k) for k in (3, 2, 1, 0)]
     tables = dict(zip(names, _tables(spark, data_dir, *names)))
     return sunday_runs.sunday_runs(spark, tables, state_dir or new_run_dir(spark, "sunday_runs_from_files"), days, MIN_WEEK_ID)
+
+
+def error_text_clusters_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All error texts in clusters by kind of failure, scored against hand-sorted messages."""
+    events, triage = _tables(spark, data_dir, "agent_events_clean", "error_triage")
+    return error_clusters.error_text_clusters_scored(events, triage)
+
+
+def job_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every job's outcome beside its metered lines, from tables stored by job."""
+    events, loc = _tables(spark, data_dir, "agent_events_clean", "agent_loc")
+    return job_tables.job_ledger(job_tables.store_by_job(events, "agent_events"), job_tables.store_by_job(loc, "agent_loc"))
+
+
+def active_accounts_any_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active accounts in the last 7 and 28 days and in the year so far, per day, from stored daily summaries."""
+    summaries = sketches.daily_account_summaries(_events(spark, data_dir))
+    path = new_run_dir(spark, "daily_account_summaries")
+    summaries.write.parquet(path)
+    return sketches.active_accounts(spark.read.schema(summaries.schema).parquet(path), cal_plan.date_series(spark, "2024-01-07", "2026-01-31"))
+
+
+def event_loc_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed event with the transformed lines its job had metered by then."""
+    return meters.event_loc_in_force(*_tables(spark, data_dir, "raw_agent_events", "raw_agent_loc"))
+
+
+def _loaded_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned events after loading what has landed."""
+    raw, existing = _tables(spark, data_dir, "raw_agent_events", "agent_events_clean")
+    return loads.load_events(existing, raw)
+
+
+def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which errors pile up, and the jobs that ran through them."""
+    events = _loaded_events(spark, data_dir).select("job_id", "event_timestamp", "is_error", "is_job_start", "is_job_complete")
+    return incidents.incident_impact(events.checkpoint(), "2024-01-07", REPORT_AS_OF)
+
+
+def job_completion_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week of job start, the share of jobs completed after each day, fair to jobs that are still open."""
+    events = _loaded_events(spark, data_dir).select("job_id", "event_timestamp", "is_job_start", "is_job_complete")
+    return jobs.job_completion_curves(_calendar(spark), events.checkpoint(), REPORT_AS_OF, MIN_WEEK_ID)
+
+
+def account_id_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account id, damaged ones included, with the account it belongs to."""
+    return account_ids.account_id_links(*_tables(spark, data_dir, "raw_agent_events"))
