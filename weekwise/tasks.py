@@ -13,8 +13,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from weekwise.plans import calendar as cal_plan
-from weekwise.plans import account_ids, accounts, audits, error_clusters, errors, incidents, job_tables, jobs, layout, loads, meters, report, sketches
-from weekwise.plans import incremental, landing_jobs, models, refresh, restatement, sunday_runs
+from weekwise.plans import account_ids, accounts, audits, error_clusters, errors, failures, incidents, job_tables, jobs, layout, loads, meters, report, sketches
+from weekwise.plans import incremental, landing_jobs, models, refresh, restatement, shifts, sunday_runs
 from weekwise.sources import landing
 from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC
 from weekwise.sources.tables import new_run_dir, read_table, write_snapshot
@@ -494,3 +494,14 @@ def job_completion_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_id_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account id, damaged ones included, with the account it belongs to."""
     return account_ids.account_id_links(*_tables(spark, data_dir, "raw_agent_events"))
+
+
+def account_activity_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose weekly number of jobs moved to a lastingly higher or lower level."""
+    return shifts.account_activity_shifts(_loaded_events(spark, data_dir), "2024-01-07", 108)
+
+
+def failure_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of events that often precede a failure, and how often completed jobs have them."""
+    columns = ("job_id", "event_timestamp", "job_event_name", "is_error", "is_job_start", "is_job_complete")
+    return failures.failure_sequences(_loaded_events(spark, data_dir).select(*columns).checkpoint())
