@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import tempfile
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import rows_of
 from weekwise.plans import calendar as cal_plan
 from weekwise.plans import loads, report, restatement
+from weekwise.schemas import RESTATEMENT
 from weekwise.sources.tables import read_table
 
 
@@ -34,24 +38,26 @@ def test_restatement_equals_sequential_replay(spark, sf_small):
     assert rows_of(tuple(r) for r in fast.collect()) == rows_of(expected)
 
 
-def test_restatement_run_resumes(spark, sf_small):
-    import tempfile
-
-    from weekwise.sources.tables import read_path
-    from weekwise.schemas import RESTATEMENT
-
+def test_restatement_run_resumes(spark, sf_small, monkeypatch):
     raw, clean = read_table(spark, sf_small, "raw_agent_events"), read_table(spark, sf_small, "agent_events_clean")
     rloc, loc = read_table(spark, sf_small, "raw_agent_loc"), read_table(spark, sf_small, "agent_loc")
-    cal = cal_plan.build_calendar(spark)
-    first, last = "2024-01-14", "2024-04-07"
-    one_go = restatement.restatement_history(cal, raw, clean, rloc, loc, first, last)
+    given = (cal_plan.build_calendar(spark), raw, clean, rloc, loc, "2024-01-14", "2024-04-07")
+    one_go = restatement.restatement_history(*given)
     work = tempfile.mkdtemp(prefix="restate-")
-    # A stopped run: state written and the first Sundays reported, then a restart does the rest.
-    events, amounts = restatement.load_state(raw, clean, rloc, loc, first, last)
-    events.write.parquet(f"{work}/event_state")
-    amounts.write.parquet(f"{work}/amount_state")
-    early = restatement.reports_from_state(cal, events, amounts, first, last, indexes=[0, 1, 2])
-    early.write.partitionBy("as_of").parquet(f"{work}/reports")
-    resumed = restatement.restatement_run(cal, raw, clean, rloc, loc, first, last, work, sundays_per_job=4)
+    # The first run stops in its second job, after some of that job's files were written.
+    reports, asked = restatement.reports_from_state, []
+
+    def stopping(*args):
+        asked.append(args[-1])
+        if len(asked) == 2:
+            reports(*args).limit(7).write.parquet(f"{work}/reports-half-written/reports")
+            raise KeyboardInterrupt
+        return reports(*args)
+
+    monkeypatch.setattr(restatement, "reports_from_state", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        restatement.restatement_run(*given, work, sundays_per_job=4)
+    resumed = restatement.restatement_run(*given, work, sundays_per_job=4)
+    assert asked == [[0, 1, 2, 3], [4, 5, 6, 7], [4, 5, 6, 7], [8, 9, 10, 11], [12]]
     assert rows_of(tuple(r) for r in resumed.collect()) == rows_of(tuple(r) for r in one_go.select(*RESTATEMENT.fieldNames()).collect())
-    assert read_path(spark, f"{work}/reports", RESTATEMENT).select("as_of").distinct().count() == 13
+    assert restatement.restatement_run(*given, work).count() == one_go.count() and len(asked) == 5

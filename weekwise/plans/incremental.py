@@ -37,6 +37,7 @@ from weekwise.sources.tables import read_path
 
 # Batch of rows without an ingestion time: after every dated batch.
 UNDATED = date(9999, 12, 31)
+DAYS_PER_JOB = 250  # ingestion days applied in one job, all that a stop can lose
 _LOG_SCHEMA = "chunk string, batch date, seq int, last_id bigint"
 
 
@@ -75,10 +76,9 @@ class BatchLog:
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
-def _jobs(rows: DataFrame, row_id: str, size: int | None, first: int) -> Iterator[tuple[int, str, list[tuple[date, int]], DataFrame]]:
-    """Group the batches of ``rows`` into jobs of ``size`` batches (default: one job): number, folder name, batches with their highest id, rows."""
+def _jobs(rows: DataFrame, row_id: str, size: int, first: int) -> Iterator[tuple[int, str, list[tuple[date, int]], DataFrame]]:
+    """Group the batches of ``rows`` into jobs of ``size`` batches: number, folder name, batches with their highest id, rows."""
     batches = [(r.batch, r.last_id) for r in rows.groupBy("batch").agg(F.max(row_id).alias("last_id")).orderBy("batch").collect()]
-    size = size or len(batches) or 1
     for seq, at in enumerate(range(0, len(batches), size), first):
         part = batches[at : at + size]
         name = f"{seq:06d}_{part[0][0].isoformat()}_{part[-1][0].isoformat()}"
@@ -96,7 +96,7 @@ def events_added(state: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def load_events_incremental(
-    existing: DataFrame, raw: DataFrame, state_dir: str, batches_per_job: int | None = None
+    existing: DataFrame, raw: DataFrame, state_dir: str, batches_per_job: int = DAYS_PER_JOB
 ) -> DataFrame:
     """Apply every pending ingestion-day batch of ``raw`` to ``existing``; return the resulting table."""
     log = BatchLog(raw.sparkSession, state_dir)
@@ -161,7 +161,7 @@ def _batch_winners(readings: DataFrame) -> DataFrame:
 
 
 def load_loc_incremental(
-    existing: DataFrame, raw: DataFrame, state_dir: str, batches_per_job: int | None = None
+    existing: DataFrame, raw: DataFrame, state_dir: str, batches_per_job: int = DAYS_PER_JOB
 ) -> DataFrame:
     """Upsert every pending ingestion-day batch of ``raw`` into ``existing``; return the resulting table."""
     log = BatchLog(raw.sparkSession, state_dir)

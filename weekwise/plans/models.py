@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from weekwise.functions import dates as D
 from weekwise.functions import text as T
 from weekwise.functions.numbers import INT
+from weekwise.plans.accounts import job_accounts
 from weekwise.plans.loads import clean_event_rows
 
 FAILED_NAME = "job_failed"
@@ -99,20 +100,12 @@ def job_completion_features(raw_events: DataFrame, horizon_minutes: int = 60) ->
         )
         .where(F.col("first_start_at").isNotNull())
     )
-    acct = (
-        ev.where(F.col("job_id").isNotNull() & F.col("account_id").isNotNull())
-        .groupBy("job_id", "account_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("r", F.row_number().over(Window.partitionBy("job_id").orderBy(F.desc("n"), "account_id")))
-        .where("r = 1")
-        .select("job_id", "account_id")
-    )
     end = F.col("first_start_at") + F.expr(f"INTERVAL {horizon_minutes} MINUTES")
+    known = ev.join(jobs.select("job_id", "first_start_at"), "job_id").where(F.col("event_timestamp") <= end)
+    acct = job_accounts(known)
     early = (
-        ev.join(jobs.select("job_id", "first_start_at"), "job_id")
-        .where(
+        known.where(
             (F.col("event_timestamp") >= F.col("first_start_at"))
-            & (F.col("event_timestamp") <= end)
             & ~F.coalesce(F.col("is_job_complete"), F.lit(False))
             & (F.coalesce(F.col("job_event_name"), F.lit("")) != FAILED_NAME)
         )

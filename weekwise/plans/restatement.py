@@ -21,6 +21,7 @@ number of Sundays times the data.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,10 +33,12 @@ from weekwise.functions.numbers import INT, rate_pct
 from weekwise.operators.merge import first_per_key, new_keys_only
 from weekwise.plans.loads import clean_event_rows
 from weekwise.plans.report import SERIES_KEY, report_from_comparisons, weekly_comparisons
-from weekwise.schemas import EVENT_KEY, RESTATEMENT
-from weekwise.sources.tables import read_path, table_exists
+from weekwise.schemas import EVENT_KEY, RESTATEMENT, columns
+from weekwise.sources.tables import append, ensure_table, read_path
 
 WEEK_MICROS = 7 * D.MICROS_PER_DAY
+SUNDAYS_PER_JOB = 27  # about half a year, all that a stop can lose
+LOG = columns("step string, folder string, as_of date")
 
 
 def sundays(first: str, last: str) -> list[date]:
@@ -235,28 +238,33 @@ def restatement_run(
     last_sunday: str,
     work: str,
     min_week_id: int = 202401,
-    sundays_per_job: int | None = None,
+    sundays_per_job: int = SUNDAYS_PER_JOB,
 ) -> DataFrame:
     """The restatement history kept in ``work`` so that a stopped run resumes.
 
-    The per-Sunday state (:func:`load_state`) is written once; each job then
-    reports a group of Sundays and appends them as ``as_of`` folders, and a
-    restart reports only the Sundays without a folder yet.
+    The per-Sunday state (:func:`load_state`) is written once; each job then reports a group of Sundays. Every write goes to a new folder, which
+    is recorded when it is complete. A restart reads recorded folders only and does the rest, so files that a stop left half written never count.
     """
     spark = raw_events.sparkSession
-    ev_path, amt_path, rep_path = f"{work}/event_state", f"{work}/amount_state", f"{work}/reports"
-    if not table_exists(spark, amt_path):
+    log = f"{work}/log"
+
+    def written(step: str, days: list[date | None], **tables: DataFrame) -> None:
+        folder = f"{work}/{step}-{uuid.uuid4().hex[:12]}"
+        for name, df in tables.items():
+            df.write.parquet(f"{folder}/{name}")
+        append(spark.createDataFrame([(step, folder, day) for day in days], LOG).coalesce(1), log, LOG)
+
+    if ensure_table(spark, log, LOG).where("step = 'state'").isEmpty():
         events, amounts = load_state(raw_events, clean, raw_loc, loc, first_sunday, last_sunday)
-        events.write.mode("overwrite").parquet(ev_path)
-        amounts.write.mode("overwrite").parquet(amt_path)
-    events, amounts = spark.read.parquet(ev_path), spark.read.parquet(amt_path)
-    days = sundays(first_sunday, last_sunday)
-    done = set()
-    if table_exists(spark, rep_path):
-        done = {r.as_of for r in spark.read.parquet(rep_path).select("as_of").distinct().collect()}
-    pending = [k for k, d in enumerate(days) if d not in done]
-    step = sundays_per_job or len(pending) or 1
-    for i in range(0, len(pending), step):
-        part = reports_from_state(cal, events, amounts, first_sunday, last_sunday, min_week_id, pending[i : i + step])
-        part.write.mode("append").partitionBy("as_of").parquet(rep_path)
-    return read_path(spark, rep_path, RESTATEMENT)
+        written("state", [None], events=events, amounts=amounts)
+    state = read_path(spark, log, LOG).where("step = 'state'").first().folder
+    events, amounts = spark.read.parquet(f"{state}/events"), spark.read.parquet(f"{state}/amounts")
+    done = {r.as_of for r in read_path(spark, log, LOG).where("step = 'reports'").collect()}
+    pending = [k for k, d in enumerate(sundays(first_sunday, last_sunday)) if d not in done]
+    for i in range(0, len(pending), sundays_per_job):
+        part = pending[i : i + sundays_per_job]
+        reports = reports_from_state(cal, events, amounts, first_sunday, last_sunday, min_week_id, part)
+        days = [date.fromisoformat(first_sunday) + timedelta(weeks=k) for k in part]
+        written("reports", days, reports=reports.select(*RESTATEMENT.fieldNames()))
+    folders = [f"{r.folder}/reports" for r in read_path(spark, log, LOG).where("step = 'reports'").select("folder").distinct().collect()]
+    return spark.read.schema(RESTATEMENT).parquet(*folders) if folders else spark.createDataFrame([], RESTATEMENT)

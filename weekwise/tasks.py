@@ -384,10 +384,10 @@ def weekly_kpi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.kpi_forecast(weekly, weeks)
 
 
-def restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def restatement_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The review as published each Sunday from 2024-01-14 to the reporting cut-off, with late data restating weeks."""
     raw, clean, rloc, loc = _tables(spark, data_dir, "raw_agent_events", "agent_events_clean", "raw_agent_loc", "agent_loc")
-    work = new_run_dir(spark, "restatement_history")
+    work = state_dir or new_run_dir(spark, "restatement_history")
     return restatement.restatement_run(_calendar(spark), raw, clean, rloc, loc, "2024-01-14", REPORT_AS_OF, work, MIN_WEEK_ID)
 
 
