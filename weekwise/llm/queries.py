@@ -59,7 +59,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         sized.join(given, F.col("source").eqNullSafe(F.col("of")))
         .join(taken, "doc_id", "left")
-        .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
     )
 
 
