@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
 
 from tests.oracle import rows_of
 from weekwise.operators.merge import all_present
 from weekwise.plans import refresh
+from weekwise.plans.loads import load_events, load_events_by_day
 from weekwise.schemas import EVENT_KEY, LOC_KEY
 from weekwise.sources.tables import read_table
 
@@ -29,3 +31,19 @@ def test_second_refresh_adds_only_null_keyed_rows(spark, sf_small):
     lkeyed = all_present(list(LOC_KEY))
     assert rows_of(tuple(r) for r in l2.where(lkeyed).collect()) == rows_of(tuple(r) for r in l1.where(lkeyed).collect())
     assert spark.read.parquet(f"{out2}/wbr_report").count() == spark.read.parquet(f"{out1}/wbr_report").count()
+
+
+def test_a_day_of_new_events_touches_only_its_days(spark, sf_small, tmp_path):
+    raw, events = read_table(spark, sf_small, "raw_agent_events"), read_table(spark, sf_small, "agent_events_clean")
+    path, cut = f"{tmp_path}/agent_events_clean", "2025-11-20"
+    files = lambda: {f: f.stat().st_mtime_ns for f in tmp_path.glob("agent_events_clean/*/*.parquet")}
+    load_events_by_day(events, raw.where(F.col("ingested_at") < cut), path)
+    before = files()
+    day = raw.where(F.to_date("ingested_at") == cut)
+    table = load_events_by_day(events, day, path)
+    new = files()
+    assert {f: new[f] for f in before} == before
+    arrived = {f"event_date={r[0]}" for r in day.select(F.to_date("event_timestamp")).distinct().collect()}
+    assert {f.parent.name for f in new.keys() - before.keys()} <= arrived and len(new) > len(before)
+    expected = load_events(load_events(events, raw.where(F.col("ingested_at") < cut)), day)
+    assert rows_of(tuple(r) for r in table.collect()) == rows_of(tuple(r) for r in expected.collect())

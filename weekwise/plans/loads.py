@@ -6,7 +6,7 @@
 * :func:`latest_readings` keeps the newest non-NULL meter reading per job and
   cleaned agent type, and :func:`load_loc` upserts them into the latest-amount table.
 
-All are pure DataFrame functions; the tasks write their results as new snapshots.
+All but :func:`load_events_by_day`, which keeps a stored table, are pure DataFrame functions.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from weekwise.functions import dates as D
 from weekwise.functions import text as T
-from weekwise.operators.merge import insert_if_absent, latest_per_key, upsert
+from weekwise.operators.merge import insert_if_absent, latest_per_key, new_keys_only, upsert
 from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC, EVENT_KEY, LOC_KEY
+from weekwise.sources.tables import read_path, table_exists, write_snapshot
 
 CLEAN_COLUMNS = AGENT_EVENTS_CLEAN.fieldNames()
 LOC_COLUMNS = AGENT_LOC.fieldNames()
@@ -70,6 +71,21 @@ def load_events(existing: DataFrame, raw: DataFrame, strict: bool = False) -> Da
     )
 
 
+def load_events_by_day(existing: DataFrame, raw: DataFrame, path: str) -> DataFrame:
+    """Load ``raw`` into the day-partitioned event table at ``path`` and return the table.
+
+    The first load writes the table, with the rows of ``existing``. A later one only adds files with its new rows to their days, so it costs what has arrived and
+    not what is stored. A load that stopped half-way is simply repeated: rows whose key is stored already aren't added again.
+    """
+    spark = raw.sparkSession
+    layout = {"partition_by": "event_date", "cluster_by": ("event_date", "job_id")}
+    if not table_exists(spark, path):
+        return write_snapshot(load_events(existing, raw), path, AGENT_EVENTS_CLEAN, **layout)
+    stored = read_path(spark, path, AGENT_EVENTS_CLEAN)
+    added = new_keys_only(stored, clean_event_rows(raw), list(EVENT_KEY), [F.col("raw_event_id")], row_id="raw_event_id", prune_on="event_timestamp")
+    return write_snapshot(added.select(*CLEAN_COLUMNS), path, AGENT_EVENTS_CLEAN, **layout, mode="append")
+
+
 def latest_readings(raw: DataFrame) -> DataFrame:
     """Newest non-NULL reading per (job_id, cleaned agent_type); NULL groups with NULL.
 

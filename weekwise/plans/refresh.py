@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from weekwise.plans import calendar as cal_plan
 from weekwise.plans import loads, report
-from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC, DIM_CALENDAR, WBR_REPORT
+from weekwise.schemas import AGENT_LOC, DIM_CALENDAR, WBR_REPORT
 from weekwise.sources.tables import read_path, table_exists, write_snapshot
 
 
@@ -34,15 +34,13 @@ def refresh(
     as_of: str | None = None,
     min_week_id: int = 202401,
     calendar_path: str | None = None,
+    events_path: str | None = None,
 ) -> DataFrame:
-    """Run the refresh into ``out_dir`` and return the written review."""
-    new_events = write_snapshot(
-        loads.load_events(events, raw_events),
-        f"{out_dir}/agent_events_clean",
-        AGENT_EVENTS_CLEAN,
-        partition_by="event_date",
-        cluster_by=("event_date", "job_id"),
-    )
+    """Run the refresh into ``out_dir`` and return the written review.
+
+    With the ``events_path`` of an earlier refresh, that table grows by the new rows instead of being written anew.
+    """
+    new_events = loads.load_events_by_day(events, raw_events, events_path or f"{out_dir}/agent_events_clean")
     new_loc = write_snapshot(loads.load_loc(loc, raw_loc), f"{out_dir}/agent_loc", AGENT_LOC, cluster_by=("job_id",))
     cal = ensure_calendar(spark, calendar_path or f"{out_dir}/dim_calendar")
     review = report.wbr_report(cal, new_events, new_loc, as_of, min_week_id)

@@ -65,6 +65,7 @@ def write_snapshot(
     schema: StructType,
     partition_by: str | None = None,
     cluster_by: tuple[str, ...] = (),
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Write ``df`` as a new Parquet snapshot at ``path`` and return it read back.
 
@@ -73,7 +74,8 @@ def write_snapshot(
     merges small outputs and splits a busy folder over several tasks, without an
     extra pass over the input. Within each file rows are sorted by ``cluster_by``
     so Parquet min/max statistics let readers skip files and row groups.
-    Fails if ``path`` already exists, so a snapshot is never overwritten in place.
+    Fails if ``path`` already exists, so a snapshot is never overwritten in place;
+    with ``mode="append"`` the rows become further files of the table there.
     """
     spark = df.sparkSession
     out = df.select(*schema.fieldNames())
@@ -82,7 +84,7 @@ def write_snapshot(
         out = out.hint("rebalance", spread)
     if cluster_by:
         out = out.sortWithinPartitions(*cluster_by)
-    writer = out.write.mode("errorifexists")
+    writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

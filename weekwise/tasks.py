@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weekwise.plans import calendar as cal_plan
 from weekwise.plans import account_ids, accounts, audits, error_clusters, errors, failures, incidents, job_tables, jobs, layout, loads, meters, report, sketches
-from weekwise.plans import incremental, landing_jobs, models, refresh, restatement, shifts, sunday_runs
+from weekwise.plans import incremental, landing_jobs, models, refresh, removal, restatement, shifts, sunday_runs
 from weekwise.sources import landing
-from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC
+from weekwise.schemas import AGENT_LOC
 from weekwise.sources.tables import new_run_dir, read_table, write_snapshot
 
 # Reporting cut-off and first reporting week of the bundled tables' reviews.
@@ -35,17 +35,10 @@ def _calendar(spark: SparkSession) -> DataFrame:
 # --- loads -----------------------------------------------------------------
 
 
-def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load landed events into the cleaned event table and write it as a new snapshot."""
+def clean_events(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Load landed events into the cleaned event table, a new one or the one that an earlier run keeps in ``state_dir``."""
     raw, existing = _tables(spark, data_dir, "raw_agent_events", "agent_events_clean")
-    out = loads.load_events(existing, raw)
-    return write_snapshot(
-        out,
-        new_run_dir(spark, "agent_events_clean"),
-        AGENT_EVENTS_CLEAN,
-        partition_by="event_date",
-        cluster_by=("event_date", "job_id"),
-    )
+    return loads.load_events_by_day(existing, raw, f"{state_dir or new_run_dir(spark, 'clean_events')}/agent_events_clean")
 
 
 def clean_events_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,3 +498,17 @@ def failure_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequences of events that often precede a failure, and how often completed jobs have them."""
     columns = ("job_id", "event_timestamp", "job_event_name", "is_error", "is_job_start", "is_job_complete")
     return failures.failure_sequences(_loaded_events(spark, data_dir).select(*columns).checkpoint())
+
+
+def account_erasure(spark: SparkSession, data_dir: str, account: str = "000318264507") -> DataFrame:
+    """Write all tables without one customer account, and report what was erased from each."""
+    names = ("raw_agent_events", "raw_agent_loc", "agent_events_clean", "agent_loc", "event_drops", "loc_drops")
+    tables = dict(zip(names, _tables(spark, data_dir, *names)))
+    return removal.erase_account(tables, account, new_run_dir(spark, "account_erasure"))
+
+
+def faulty_delivery_withdrawal(spark: SparkSession, data_dir: str, first: str = "2025-11-09", last: str = "2025-11-15") -> DataFrame:
+    """Take the deliveries of some days out of all tables, and return the figures of the weekly review that change."""
+    names = ("raw_agent_events", "raw_agent_loc", "agent_events_clean", "agent_loc")
+    tables, out = dict(zip(names, _tables(spark, data_dir, *names))), new_run_dir(spark, "faulty_delivery_withdrawal")
+    return removal.withdraw_deliveries(_calendar(spark), tables, first, last, out, REPORT_AS_OF, MIN_WEEK_ID)
