@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import rows_of
 from weekwise import tasks
-from weekwise.plans import layout
+from weekwise.plans import layout, refresh
 from weekwise.sources.tables import read_table
 
 
@@ -75,3 +75,25 @@ def test_by_agent_type_equals_report_on_each_group(spark, sf_small):
 def test_weekly_scan_is_bounded_by_the_reported_days(spark, sf_small):
     scan = next(line for line in _plan(tasks.weekly_metrics(spark, sf_small)).splitlines() if "FileScan" in line and "date_key" in line)
     assert ">= 20231201" in scan
+
+
+def test_rows_without_a_job_spread_over_files(spark, tmp_path):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would join the small files of so few rows
+    spark.conf.set(merging, "false")
+    # A made-up day on which most rows lack a job.
+    rows = spark.range(40_000).selectExpr("date'2025-01-01' as day", "if(id % 4 = 0, concat('job', id % 80), null) as job", "id")
+    layout.write_layout(rows.repartition(4), f"{tmp_path}/t", "day", "job")
+    spark.conf.unset(merging)
+    files = spark.read.parquet(f"{tmp_path}/t").groupBy(F.input_file_name().alias("file")).agg(F.count("*").alias("n"), F.collect_set("job").alias("jobs")).collect()
+    assert sum(f.n for f in files) == 40_000 and max(f.n for f in files) < 12_000
+    jobs = [job for f in files for job in f.jobs]
+    assert len(jobs) == len(set(jobs)) == 20  # one job's rows stay in one file
+
+
+def test_review_and_calendar_come_in_order(spark, sf_small):
+    review = [(-r.week_id, r.metric_type) for r in tasks.wbr_refresh(spark, sf_small).collect()]
+    assert review == sorted(review) and review
+    review = [(-r.week_id, r.metric_type) for r in tasks.wbr_report(spark, sf_small).collect()]
+    assert review == sorted(review)
+    calendar = [r.full_date for r in refresh.ensure_calendar(spark, tempfile.mkdtemp(prefix="calendar-") + "/t").collect()]
+    assert calendar == sorted(calendar)

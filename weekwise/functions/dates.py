@@ -121,14 +121,3 @@ def from_epoch_micros(us: Column | str) -> Column:
 def as_instant(ts: Column | str) -> Column:
     """A zone-less timestamp as the instant with the same UTC wall clock (for event-time watermarks)."""
     return F.timestamp_micros(epoch_micros(ts))
-
-
-def date_parts(d: Column | str) -> list[Column]:
-    """Year, month, day of month and day of year of a date, as named columns."""
-    d = _col(d)
-    return [
-        F.year(d).alias("year"),
-        F.month(d).alias("month"),
-        F.dayofmonth(d).alias("day"),
-        F.dayofyear(d).alias("day_of_year"),
-    ]

@@ -6,36 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def on_spine(spine: DataFrame, facts: DataFrame, key: str = "date_key") -> DataFrame:
-    """Left join of calendar days to facts, so empty days survive and facts outside the spine drop.
-
-    The spine is bounded by the calendar, so callers that only need facts on the
-    spine should use an inner join with ``F.broadcast(spine)`` instead (the
-    preserved side of a left join cannot be broadcast).
-    """
-    return spine.join(facts, key, "left")
-
-
-def attach_loc(events: DataFrame, loc: DataFrame, key: str = "job_id") -> DataFrame:
-    """Left join of events to every latest-amount row of their job (many to many).
-
-    Events with a NULL job cannot match, so they skip the join rather than all
-    hashing to one task; the latest-amount side is broadcast by adaptive
-    execution when its runtime size allows.
-    """
-    loc_cols = [c for c in loc.columns if c != key]
-    matched = events.where(F.col(key).isNotNull()).join(loc.where(F.col(key).isNotNull()), key, "left")
-    unmatched = events.where(F.col(key).isNull())
-    for c in loc_cols:
-        unmatched = unmatched.withColumn(c, F.lit(None).cast(loc.schema[c].dataType))
-    return matched.unionByName(unmatched)
-
-
-def attach_week(daily: DataFrame, weekly: DataFrame, key: str = "week_id") -> DataFrame:
-    """Copy week-grain columns onto days; one row per calendar week, so the weeks are broadcast."""
-    return daily.join(F.broadcast(weekly), key, "left")
-
-
 def attach_week_start(df: DataFrame, spine: DataFrame, key: str = "week_id") -> DataFrame:
     """Inner join to the distinct (week_id, week_start) labels of the spine (broadcast)."""
     return df.join(F.broadcast(spine.select(key, "week_start").distinct()), key)

@@ -128,22 +128,6 @@ def build_calendar(
     return cal
 
 
-def calendar_weeks(cal: DataFrame) -> DataFrame:
-    """One row per calendar week with its bounds and look-backs."""
-    return cal.select(
-        "week_id",
-        "week_start_date",
-        "week_end_date",
-        "last_1_week_id",
-        "last_4_weeks_start_week_id",
-        "last_4_weeks_start_date",
-        "last_4_weeks_end_date",
-        "last_year_week_id",
-        "last_year_start_date",
-        "last_year_end_date",
-    ).distinct()
-
-
 def completed_weeks(cal: DataFrame, as_of: str | None = None, min_week_id: int = 202401) -> DataFrame:
     """Report spine: calendar days of weeks that ended before ``as_of`` (today by default)."""
     cutoff = F.current_date() if as_of is None else F.lit(as_of).cast("date")
@@ -155,14 +139,3 @@ def completed_weeks(cal: DataFrame, as_of: str | None = None, min_week_id: int =
         "week_end_date",
         "year",
     )
-
-
-def week_lookback(weeks: DataFrame, n: int, order: str = "week_start_date") -> DataFrame:
-    """Each week's id, start and end ``n`` weeks earlier (NULL for the first ``n``), over one row per week."""
-    w = Window.orderBy(order)
-    return weeks.select(
-        "*",
-        F.lag("week_id", n).over(w).alias(f"lag{n}_week_id"),
-        F.lag("week_start_date", n).over(w).alias(f"lag{n}_start_date"),
-        F.lag("week_end_date", n).over(w).alias(f"lag{n}_end_date"),
-    )

@@ -23,9 +23,11 @@ def write_layout(
     folder is split over several tasks at ``bucket_by`` boundaries, so all rows
     of one (partition, bucket) value stay in one file, and each file is sorted
     by ``partition_by``, ``bucket_by`` and ``sort_by`` for min/max skipping.
+    Rows without a ``bucket_by`` value needn't stay together and are spread by their content.
     """
+    spread = F.when(F.col(bucket_by).isNull(), F.xxhash64(*df.columns))
     (
-        df.repartitionByRange(partition_by, bucket_by)
+        df.repartitionByRange(partition_by, bucket_by, spread)
         .sortWithinPartitions(partition_by, bucket_by, *sort_by)
         .write.mode("errorifexists")
         .partitionBy(partition_by)

@@ -104,23 +104,6 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def with_lineage(df: DataFrame, ingested_at=None, source_file: str | None = None) -> DataFrame:
-    """Fill ``ingested_at`` (default: the current local time, one value per query) and ``source_file``.
-
-    Without an explicit ``source_file`` the path of each row's input file is
-    used when the rows come straight from a file scan.
-    """
-    from pyspark.sql import functions as F
-
-    stamp = F.localtimestamp() if ingested_at is None else F.lit(str(ingested_at)).cast("timestamp_ntz")
-    out = df.withColumn("ingested_at", F.coalesce(F.col("ingested_at"), stamp) if "ingested_at" in df.columns else stamp)
-    if source_file is not None:
-        return out.withColumn("source_file", F.lit(source_file))
-    if "source_file" not in out.columns:
-        out = out.withColumn("source_file", F.col("_metadata.file_path"))
-    return out
-
-
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table at ``path``, created empty with ``schema`` first if it does not exist."""
     if not table_exists(spark, path):
