@@ -84,6 +84,21 @@ def test_a_rare_spelling_is_learned_however_much_other_text_there_is(spark):
     assert row["score"] > -10
 
 
+def test_every_byte_of_every_script_has_its_own_probability(spark):
+    counts = np.zeros(256, np.int64)
+    counts[list("заяц θάλασσα さくら house".encode())] = 1
+    codes = suffix_tree_model.symbol_table(counts)
+    assert len({tuple(c) for c in codes.tolist()}) == 256
+    # Sentences made up for the test; each script is a small part of the whole.
+    sentences = ["съешь ещё этих мягких булок", "η γάτα κοιμάται στον ήλιο", "桜の花が川に流れている", "the quick brown fox jumps"]
+    rows = [(i, sentences[i % 4] if i < 400 else "a small house by the sea " * 20, "") for i in range(2000)]
+    shuffled = ["".join(random.Random(1).sample(s, len(s))) for s in sentences[:3]]
+    asked = [(5000 + i, s, "") for i, s in enumerate([*sentences[:3], *shuffled])]
+    scored = score_texts(spark.createDataFrame(rows + asked, SCHEMA), F.col("doc_id") >= 5000).where("held_out").orderBy("doc_id").collect()
+    for right, wrong in zip(scored[:3], scored[3:]):
+        assert right["score"] > 0.2 * wrong["score"]
+
+
 def test_tables_without_training_rows(spark):
     df = spark.createDataFrame([(1, "a b", "")], SCHEMA)
     (row,) = score_texts(df, F.lit(True)).collect()

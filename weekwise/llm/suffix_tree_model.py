@@ -5,8 +5,11 @@ up to five symbols. A context stays if it was seen at least LEAST times and if i
 the context one symbol shorter; contexts it ends in stay with it, and so do all of up to NEAR symbols. Each context's distribution
 is smoothed with that of the shorter one and sums to 1. A symbol is scored by the longest context in the tree that the text before it ends in.
 
+The commonest bytes have a symbol each. All others are written as two, of which the first tells that a second follows, so every byte of every
+script has a probability of its own.
+
 The tree grows with the corpus, so it is never held whole. Contexts of up to NEAR symbols are few, whatever the size of the corpus,
-and go to every task. Longer ones are dealt by their latest NEAR symbols, so that each part of the tree is built on its own,
+and go to every task. Longer ones are dealt by their latest NEAR + 1 symbols, so that each part of the tree is built on its own,
 and a shard of texts gets the probabilities of just those symbols after contexts that it holds.
 """
 
@@ -25,10 +28,10 @@ DEPTH, NEAR = 5, 2  # symbols in the longest contexts; in those that every task
 LEAST = 2  # times that a context must have been seen
 GAIN = 20.0  # least improvement in log probability of what follows a context over the shorter context
 BITS, SYMBOLS = 6, 64
-NEAR_CONTEXTS = SYMBOLS**NEAR
-PAD, END, OTHER, SPACE = 0, 1, 2, 3  # before the text, after it, any byte that has no symbol of its own, after a word
+PAD, END, SPACE = 0, 1, 2  # before the text, after it, after a word
+FIRST, FIRSTS = 3, 4  # the symbols that begin a pair
+NONE = 255  # stands where a byte has no second symbol
 AT_ONCE = 1 << 20  # bytes of text that are scored together
-OTHER_BYTES = 190  # byte values that share OTHER
 COUNT_BITS = 64 - BITS * (DEPTH + 1)
 
 
@@ -37,20 +40,23 @@ def normal(text: bytes) -> bytes:
 
 
 def symbol_table(byte_counts: np.ndarray) -> np.ndarray:
-    """The symbol of each byte value: one each for the commonest; END is the line break, PAD the vertical tab."""
-    table = np.full(256, OTHER, np.uint8)
-    counts = byte_counts.copy()
-    counts[[10, 11, 32]] = -1
-    common = np.argsort(-counts, kind="stable")[: SYMBOLS - 4]
-    table[common] = np.arange(4, SYMBOLS)
-    table[[10, 11, 32]] = END, PAD, SPACE
+    """The one or two symbols of each byte value: one for the commonest; END is the line break, PAD the vertical tab."""
+    table = np.full((256, 2), NONE, np.uint8)
+    special = {10: END, 11: PAD, 32: SPACE}
+    order = [b for b in np.argsort(-byte_counts, kind="stable").tolist() if b not in special]
+    single = SYMBOLS - FIRST - FIRSTS
+    table[order[:single], 0] = np.arange(FIRST + FIRSTS, SYMBOLS)
+    pair = np.arange(len(order) - single)
+    table[order[single:]] = np.stack([FIRST + pair // (SYMBOLS - FIRST), FIRST + pair % (SYMBOLS - FIRST)], axis=1)
+    table[list(special), 0] = list(special.values())
     return table
 
 
 def _grams(texts: list[bytes], table: np.ndarray) -> np.ndarray:
     """For each symbol of all texts, its context's symbols and itself as one number, the symbol lowest, then the latest before it."""
     pad = b"\x0b" * DEPTH
-    symbols = table[np.frombuffer(pad + (b"\n" + pad).join(map(normal, texts)) + b"\n", np.uint8)]
+    symbols = table[np.frombuffer(pad + (b"\n" + pad).join(map(normal, texts)) + b"\n", np.uint8)].ravel()
+    symbols = symbols[symbols != NONE]
     grams = np.zeros(len(symbols), np.uint64)
     for back in range(DEPTH, -1, -1):
         grams <<= np.uint64(BITS)
@@ -58,9 +64,9 @@ def _grams(texts: list[bytes], table: np.ndarray) -> np.ndarray:
     return grams[symbols != PAD]
 
 
-def latest(grams: np.ndarray) -> np.ndarray:
-    """The latest NEAR symbols of each gram's context."""
-    return (grams >> np.uint64(BITS)) & np.uint64(NEAR_CONTEXTS - 1)
+def latest(grams: np.ndarray, n: int = NEAR) -> np.ndarray:
+    """The latest ``n`` symbols of each gram's context."""
+    return (grams >> np.uint64(BITS)) & np.uint64(SYMBOLS**n - 1)
 
 
 def _parts(texts: list[bytes]) -> Iterator[list[bytes]]:
@@ -104,7 +110,7 @@ def near_contexts(counts: np.ndarray) -> np.ndarray:
 def probabilities(grams: np.ndarray, counts: np.ndarray, near: np.ndarray, gain: float = GAIN) -> np.ndarray:
     """The log10 probability of each gram's last symbol by the longest context in the tree.
 
-    ``grams`` are distinct and hold all that were counted with the same latest NEAR symbols of context; counts may be 0.
+    ``grams`` are distinct and hold all that were counted with the same latest NEAR + 1 symbols of context; counts may be 0.
     """
     best = p = near[latest(grams), grams & np.uint64(SYMBOLS - 1)]
     levels = []
@@ -139,7 +145,6 @@ class SuffixTree:
         grams = _grams(texts, self.table)
         symbols = grams & np.uint64(SYMBOLS - 1)
         scores = self.scores[np.searchsorted(self.grams, grams)].astype(np.float64)
-        scores[symbols == OTHER] -= np.log10(OTHER_BYTES)
         ends = np.flatnonzero((symbols == SPACE) | (symbols == END))
         return np.add.reduceat(scores, np.concatenate(([0], ends[:-1] + 1)))
 

@@ -36,7 +36,8 @@ def score_texts(docs: DataFrame, held_out: Column, id: str = "doc_id", text: str
     near = docs.sparkSession.sparkContext.broadcast(near)
     total, ends = given.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
     bits = int(total // BUCKET_BYTES).bit_length()
-    tree_part = mix(np.arange(suffix_tree_model.NEAR_CONTEXTS, dtype=np.uint64)) % np.uint64(total // TREE_BYTES + 1)
+    dealt_by = suffix_tree_model.NEAR + 1  # symbols of context; more, and a part would lack the shorter contexts it needs
+    tree_part = mix(np.arange(suffix_tree_model.SYMBOLS**dealt_by, dtype=np.uint64)) % np.uint64(total // TREE_BYTES + 1)
     dealt = given.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(max(total // SHARD_BYTES, 1))))
 
     def send(table: pa.Table) -> pa.Table:
@@ -50,7 +51,7 @@ def score_texts(docs: DataFrame, held_out: Column, id: str = "doc_id", text: str
         parts = dict(cut(words, bits))
         rows = [(False, k, words[p], n[p]) for k in range(1 << bits) for p in [parts.get(k, slice(0))]]
         grams, n = suffix_tree_model.count_grams([t for t, h in zip(texts, held) if not h], [t for t, h in zip(texts, held) if h], symbols)
-        part = tree_part[suffix_tree_model.latest(grams)]
+        part = tree_part[suffix_tree_model.latest(grams, dealt_by)]
         order = np.argsort(part, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
             rows.append((True, int(part[own[0]]), grams[own], n[own]))
