@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import IDF
 from pyspark.sql import functions as F
 
+from weekwise.plans import error_clusters
 from weekwise.plans.error_clusters import error_text_clusters_scored
 from weekwise.schemas import ERROR_TRIAGE
 from weekwise.sources.tables import read_table
@@ -41,3 +43,17 @@ def test_case_and_digits_make_no_difference(spark):
     assert len({rows[texts[i]].cluster_id for i in (0, 2, 4, 6)}) == 4
     assert rows[texts[0]].events == 2 and rows[texts[2]].events == 0 and rows[texts[0]].cluster_class is None
     assert error_text_clusters_scored(events.limit(0), triage.limit(0)).count() == 0
+
+
+def test_words_are_weighed_once(spark, monkeypatch):
+    plans = []
+
+    class Watched(IDF):
+        def fit(self, df):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().fit(df)
+
+    monkeypatch.setattr(error_clusters, "IDF", Watched)
+    texts = spark.createDataFrame([("disk full",), ("timeout while reading",), ("no access",)], "message string")
+    assert error_clusters.cluster_texts(texts, clusters=2).count() == 3
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]

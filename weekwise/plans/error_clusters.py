@@ -52,25 +52,28 @@ def cluster_texts(texts: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     worded.repartition("message").sortWithinPartitions("message").write.parquet(path)
     stored = spark.read.schema(worded.schema).parquet(path)
     names = stored.select(F.explode("names").alias("name")).groupBy("name").count().where("count > 1").orderBy(F.desc("count"), "name").limit(NAMES)
-    named = F.array(*[F.lit(r.name) for r in names.collect()]).cast("array<string>")
-    words = F.filter("words", lambda w: ~F.array_contains(named, w))
+    named = [r.name for r in names.collect()]
+    words = F.filter("words", lambda w: ~w.isin(named))
     after = lambda i: F.size("kept") - 1 - i
     times = lambda i: F.greatest(F.lit(1), F.round(10 * F.pow(F.lit(FADING), after(i))).cast("int"))
     weighted = stored.select("message", words.alias("kept")).select(
         "message", F.flatten(F.transform("kept", lambda w, i: F.array_repeat(w, times(i)))).alias("weighted")
     )
-    counted = HashingTF(inputCol="weighted", outputCol="counts", numFeatures=WORD_SLOTS).transform(weighted.where("size(weighted) > 0"))
-    wordless = weighted.where("size(weighted) = 0").select("message", F.lit(0).cast("bigint").alias("cluster_id"))
+    # Words are costly to weigh, so each message's are weighed and counted once, before anything filters or repeats.
+    counts = HashingTF(inputCol="weighted", outputCol="counts", numFeatures=WORD_SLOTS).transform(weighted)
+    counts = counts.select("message", "counts", (F.size("weighted") > 0).alias("worded")).persist()
+    counted = counts.where("worded").select("message", "counts")
+    wordless = counts.where("not worded").select("message", F.lit(0).cast("bigint").alias("cluster_id"))
     if counted.isEmpty():
         return wordless
     rare = IDF(inputCol="counts", outputCol="rare").fit(counted).transform(counted)
     # Words that all messages have weigh nothing; a message of such words alone has no direction to compare.
-    vectors = Normalizer(inputCol="rare", outputCol="features").transform(rare).select("message", "features").persist()
+    vectors = Normalizer(inputCol="rare", outputCol="features").transform(rare).select("message", "features")
     model = KMeans(k=clusters, seed=7, maxIter=40, initSteps=5).fit(vectors)
     found = model.transform(vectors).select("message", (F.col("prediction") + 1).cast("bigint").alias("cluster_id")).unionByName(wordless)
     out = new_run_dir(spark, "error_text_clusters")
     found.write.parquet(out)
-    vectors.unpersist()
+    counts.unpersist()
     return spark.read.schema(found.schema).parquet(out)
 
 
