@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from weekwise.functions.numbers import in_thousands, pct_change, rate_pct, round_div
-from weekwise.operators.merge import insert_if_absent, upsert
+from weekwise.operators.merge import insert_if_absent, insert_if_absent_within, new_keys_only, upsert
 from weekwise.operators.sequence import lag_within_key
 
 
@@ -80,3 +80,26 @@ def test_time_arithmetic_ignores_the_session_time_zone(spark):
         row = df.select(D.whole_seconds_between("a", "b"), D.epoch_micros("c"), D.hour_start("b").cast("string"), D.from_epoch_micros(D.epoch_micros("a")) == F.col("a"))
         found.append(tuple(row.first()))
     assert found == [(3600, -500_000, "2025-03-09 03:00:00", True)] * 2
+
+
+def test_new_rows_are_found_in_one_shuffle(spark):
+    stored = spark.createDataFrame([("2025-01-01 10:00:00", "a", 1), ("2025-01-01 10:00:00", None, 2)], "t string, k string, v int")
+    batch = spark.createDataFrame(
+        [("2025-01-01 10:00:00", "a", 3, 1), ("2025-01-01 10:00:00", None, 4, 2), ("2025-01-02 10:00:00", "a", 5, 4), ("2025-01-02 10:00:00", "a", 6, 3)],
+        "t string, k string, v int, rid long",
+    )
+    dated = lambda df: df.withColumn("t", F.col("t").cast("timestamp_ntz")).withColumn("day", F.to_date("t"))
+    given = (dated(stored), dated(batch), ["t", "k"], [F.col("rid")])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for found, expected in (
+            (new_keys_only(*given, row_id="rid", by_day="t"), [4, 6]),
+            (new_keys_only(*given, null_safe=True, by_day="t"), [6]),
+            (insert_if_absent_within("day", *given, row_id="rid"), [1, 2, 4, 6]),
+        ):
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange") == 1 and "Join" not in plan
+            assert sorted(r.v for r in found.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -182,7 +182,7 @@ def event_file_trace(drops: DataFrame, raw: DataFrame, clean: DataFrame) -> Data
         F.count(F.lit(1)).alias("landed_rows"), F.min("ingested_at").alias("first_ingested_at"), F.max("ingested_at").alias("last_ingested_at")
     )
     keys = raw.select("raw_event_id", "source_file", "event_timestamp", "job_id", "agent_id", T.normalize("job_event_name").alias("job_event_name"))
-    added = new_keys_only(clean, keys, list(EVENT_KEY), [F.col("raw_event_id")], row_id="raw_event_id")
+    added = new_keys_only(clean, keys, list(EVENT_KEY), [F.col("raw_event_id")], row_id="raw_event_id", by_day="event_timestamp")
     added = added.groupBy("source_file").agg(F.count(F.lit(1)).alias("added_rows"))
     counts = lines.unionByName(landed, allowMissingColumns=True).unionByName(added, allowMissingColumns=True)
     total = {c: F.coalesce(F.sum(c), F.lit(0)) for c in ("lines", "invalid_lines", "landed_rows", "added_rows")}

@@ -90,7 +90,7 @@ def events_added(state: DataFrame, raw: DataFrame) -> DataFrame:
     cleaned = clean_event_rows(raw).withColumn("batch", batch_of(F.col("ingested_at")))
     key = list(EVENT_KEY)
     added = new_keys_only(
-        state, cleaned, key, [F.col("batch"), F.col("raw_event_id")], row_id="raw_event_id", prune_on="event_timestamp"
+        state, cleaned, key, [F.col("batch"), F.col("raw_event_id")], row_id="raw_event_id", by_day="event_timestamp", prune=True
     )
     return added.select(*CLEAN_COLUMNS, "batch")
 

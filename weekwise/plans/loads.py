@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from weekwise.functions import dates as D
 from weekwise.functions import text as T
-from weekwise.operators.merge import insert_if_absent, latest_per_key, new_keys_only, upsert
+from weekwise.operators.merge import insert_if_absent, insert_if_absent_within, latest_per_key, new_keys_only, upsert
 from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC, EVENT_KEY, LOC_KEY
 from weekwise.sources.tables import read_path, table_exists, write_snapshot
 
 CLEAN_COLUMNS = AGENT_EVENTS_CLEAN.fieldNames()
 LOC_COLUMNS = AGENT_LOC.fieldNames()
+BY_DAY_KEY = sorted(EVENT_KEY, key=lambda c: c != "job_id")  # rows of a day are stored by job
 
 
 def clean_event_rows(raw: DataFrame, trim_flags: bool = False, error_null_as_false: bool = False) -> DataFrame:
@@ -68,6 +69,7 @@ def load_events(existing: DataFrame, raw: DataFrame, strict: bool = False) -> Da
         [F.col("raw_event_id")],
         null_safe=strict,
         row_id="raw_event_id",
+        by_day="event_timestamp",
     )
 
 
@@ -80,9 +82,13 @@ def load_events_by_day(existing: DataFrame, raw: DataFrame, path: str) -> DataFr
     spark = raw.sparkSession
     layout = {"partition_by": "event_date", "cluster_by": ("event_date", "job_id")}
     if not table_exists(spark, path):
-        return write_snapshot(load_events(existing, raw), path, AGENT_EVENTS_CLEAN, **layout)
+        loaded = insert_if_absent_within(
+            "event_date", existing.select(*CLEAN_COLUMNS), clean_event_rows(raw), BY_DAY_KEY, [F.col("raw_event_id")], row_id="raw_event_id"
+        )
+        loaded.write.partitionBy("event_date").parquet(path)
+        return read_path(spark, path, AGENT_EVENTS_CLEAN)
     stored = read_path(spark, path, AGENT_EVENTS_CLEAN)
-    added = new_keys_only(stored, clean_event_rows(raw), list(EVENT_KEY), [F.col("raw_event_id")], row_id="raw_event_id", prune_on="event_timestamp")
+    added = new_keys_only(stored, clean_event_rows(raw), list(EVENT_KEY), [F.col("raw_event_id")], row_id="raw_event_id", by_day="event_timestamp", prune=True)
     return write_snapshot(added.select(*CLEAN_COLUMNS), path, AGENT_EVENTS_CLEAN, **layout, mode="append")
 
 

@@ -50,7 +50,7 @@ def clean_events_stream(stream: DataFrame, existing: DataFrame, work: str) -> Da
     def process(batch: DataFrame, batch_id: int) -> None:
         stored = base.unionByName(read_batches(spark, table, AGENT_EVENTS_CLEAN, batch_id).drop(BATCH))
         added = new_keys_only(
-            stored, clean_event_rows(batch), list(EVENT_KEY), [F.col("raw_event_id")], row_id="raw_event_id", prune_on="event_timestamp"
+            stored, clean_event_rows(batch), list(EVENT_KEY), [F.col("raw_event_id")], row_id="raw_event_id", by_day="event_timestamp", prune=True
         )
         write_batch(added.select(*CLEAN_COLUMNS), table, batch_id)
 
