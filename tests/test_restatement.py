@@ -61,3 +61,12 @@ def test_restatement_run_resumes(spark, sf_small, monkeypatch):
     assert asked == [[0, 1, 2, 3], [4, 5, 6, 7], [4, 5, 6, 7], [8, 9, 10, 11], [12]]
     assert rows_of(tuple(r) for r in resumed.collect()) == rows_of(tuple(r) for r in one_go.select(*RESTATEMENT.fieldNames()).collect())
     assert restatement.restatement_run(*given, work).count() == one_go.count() and len(asked) == 5
+
+
+def test_changes_are_computed_once_for_all_reports(spark, sf_small, monkeypatch):
+    tables = [read_table(spark, sf_small, t) for t in ("raw_agent_events", "agent_events_clean", "raw_agent_loc", "agent_loc")]
+    deltas, calls = restatement._deltas, []
+    monkeypatch.setattr(restatement, "_deltas", lambda *args: calls.append(1) or deltas(*args))
+    work = tempfile.mkdtemp(prefix="restate-")
+    restatement.restatement_run(cal_plan.build_calendar(spark), *tables, "2024-01-14", "2024-02-04", work, sundays_per_job=2)
+    assert len(calls) == 1

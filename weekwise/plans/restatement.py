@@ -57,7 +57,7 @@ def _event_loads(raw: DataFrame, clean: DataFrame, first_sunday: str, last_index
     """Rows of the event state with the index that adds them (-1 for rows already stored)."""
     batch = clean_event_rows(raw).withColumn("k", load_index(F.col("ingested_at"), first_sunday, last_index))
     batch = batch.where(F.col("k").isNotNull())
-    added = new_keys_only(clean, batch, list(EVENT_KEY), [F.col("k"), F.col("raw_event_id")], row_id="raw_event_id")
+    added = new_keys_only(clean, batch, list(EVENT_KEY), [F.col("k"), F.col("raw_event_id")], row_id="raw_event_id", by_day="event_timestamp")
     cols = ["date_key", "job_id", "account_id", "is_job_start", "is_job_complete"]
     return clean.select(*cols, F.lit(-1).alias("k")).unionByName(added.select(*cols, "k"))
 
@@ -145,23 +145,30 @@ def load_state(
     )
 
 
-def series_from_state(
+def _spine(cal: DataFrame, last_sunday: str, min_week_id: int) -> DataFrame:
+    """The days of the series' weeks, those completed by the last Sunday."""
+    return cal.where((F.col("week_id") >= min_week_id) & (F.col("week_end_date") < F.lit(last_sunday).cast("date"))).select(
+        "date_key", "week_id", "year", "week_start_date", "week_end_date"
+    )
+
+
+def kpi_changes(cal: DataFrame, events: DataFrame, amounts: DataFrame, last_sunday: str, min_week_id: int = 202401) -> DataFrame:
+    """What each Sunday adds to the KPIs of each series row, from :func:`load_state`: a small table that all reports share."""
+    days = _spine(cal, last_sunday, min_week_id).select("date_key", *SERIES_KEY)
+    return _deltas(events.join(F.broadcast(days), "date_key"), amounts)
+
+
+def series_from_changes(
     cal: DataFrame,
-    events: DataFrame,
-    amounts: DataFrame,
+    deltas: DataFrame,
     first_sunday: str,
     last_sunday: str,
     min_week_id: int = 202401,
     indexes: list[int] | None = None,
 ) -> DataFrame:
-    """Weekly KPI series as of the Sundays ``indexes`` (all by default), from :func:`load_state`."""
-    days = sundays(first_sunday, last_sunday)
-    last_index = len(days) - 1
-    spine = cal.where((F.col("week_id") >= min_week_id) & (F.col("week_end_date") < F.lit(days[-1]))).select(
-        "date_key", "week_id", "year", "week_start_date", "week_end_date"
-    )
-    ev = events.join(F.broadcast(spine.select("date_key", *SERIES_KEY)), "date_key")
-    deltas = _deltas(ev, amounts)
+    """Weekly KPI series as of the Sundays ``indexes`` (all by default), from :func:`kpi_changes`."""
+    last_index = len(sundays(first_sunday, last_sunday)) - 1
+    spine = _spine(cal, last_sunday, min_week_id)
     since = F.datediff("week_end_date", F.lit(first_sunday).cast("date"))
     first_k = F.greatest(F.floor(since / 7).cast("int") + 1, F.lit(0))
     grid = (
@@ -210,19 +217,20 @@ def restatement_history(
 ) -> DataFrame:
     """Every Sunday's long-format review, each row tagged with its ``as_of`` Sunday."""
     events, amounts = load_state(raw_events, clean, raw_loc, loc, first_sunday, last_sunday)
-    return reports_from_state(cal, events, amounts, first_sunday, last_sunday, min_week_id)
+    changes = kpi_changes(cal, events, amounts, last_sunday, min_week_id)
+    return reports_from_state(cal, changes, first_sunday, last_sunday, min_week_id)
 
 
 def reports_from_state(
     cal: DataFrame,
-    events: DataFrame,
-    amounts: DataFrame,
+    changes: DataFrame,
     first_sunday: str,
     last_sunday: str,
     min_week_id: int = 202401,
     indexes: list[int] | None = None,
 ) -> DataFrame:
-    series = series_from_state(cal, events, amounts, first_sunday, last_sunday, min_week_id, indexes)
+    """The reviews as of the Sundays ``indexes`` (all by default), from the state's :func:`kpi_changes`."""
+    series = series_from_changes(cal, changes, first_sunday, last_sunday, min_week_id, indexes)
     cmp = weekly_comparisons(series, by=["as_of"])
     spine = cal.where(F.col("week_id") >= min_week_id).select("week_id", F.col("week_start_date").alias("week_start"))
     return report_from_comparisons(cmp, spine, by=["as_of"])
@@ -242,7 +250,7 @@ def restatement_run(
 ) -> DataFrame:
     """The restatement history kept in ``work`` so that a stopped run resumes.
 
-    The per-Sunday state (:func:`load_state`) is written once; each job then reports a group of Sundays. Every write goes to a new folder, which
+    The per-Sunday state (:func:`load_state`) and the changes it makes to the KPIs are written once; each job then reports a group of Sundays. Every write goes to a new folder, which
     is recorded when it is complete. A restart reads recorded folders only and does the rest, so files that a stop left half written never count.
     """
     spark = raw_events.sparkSession
@@ -258,12 +266,15 @@ def restatement_run(
         events, amounts = load_state(raw_events, clean, raw_loc, loc, first_sunday, last_sunday)
         written("state", [None], events=events, amounts=amounts)
     state = read_path(spark, log, LOG).where("step = 'state'").first().folder
-    events, amounts = spark.read.parquet(f"{state}/events"), spark.read.parquet(f"{state}/amounts")
+    if read_path(spark, log, LOG).where("step = 'changes'").isEmpty():
+        events, amounts = spark.read.parquet(f"{state}/events"), spark.read.parquet(f"{state}/amounts")
+        written("changes", [None], changes=kpi_changes(cal, events, amounts, last_sunday, min_week_id).coalesce(1))
+    changes = spark.read.parquet(f"{read_path(spark, log, LOG).where(F.col('step') == 'changes').first().folder}/changes")
     done = {r.as_of for r in read_path(spark, log, LOG).where("step = 'reports'").collect()}
     pending = [k for k, d in enumerate(sundays(first_sunday, last_sunday)) if d not in done]
     for i in range(0, len(pending), sundays_per_job):
         part = pending[i : i + sundays_per_job]
-        reports = reports_from_state(cal, events, amounts, first_sunday, last_sunday, min_week_id, part)
+        reports = reports_from_state(cal, changes, first_sunday, last_sunday, min_week_id, part)
         days = [date.fromisoformat(first_sunday) + timedelta(weeks=k) for k in part]
         written("reports", days, reports=reports.select(*RESTATEMENT.fieldNames()))
     folders = [f"{r.folder}/reports" for r in read_path(spark, log, LOG).where("step = 'reports'").select("folder").distinct().collect()]
