@@ -65,7 +65,9 @@ def sunday_run(spark: SparkSession, tables: dict[str, DataFrame], state_dir: str
     new_events = landed["raw_agent_events"].where(F.col("raw_event_id") > (done[-1].last_event_id if done else -1))
     new_loc = landed["raw_agent_loc"].where(F.col("raw_loc_id") > (done[-1].last_loc_id if done else -1))
     events = with_earlier(tables["agent_events_clean"].select(*CLEAN_COLUMNS), "agent_events_clean", AGENT_EVENTS_CLEAN)
-    added = new_keys_only(events, clean_event_rows(new_events), list(EVENT_KEY), [F.col("raw_event_id")], row_id="raw_event_id")
+    added = new_keys_only(
+        events, clean_event_rows(new_events), list(EVENT_KEY), [F.col("raw_event_id")], row_id="raw_event_id", by_day="event_timestamp", prune=bool(done)
+    )
     _written(added.select(*CLEAN_COLUMNS), f"{own}/agent_events_clean")
     amounts = read_path(spark, f"{state_dir}/as_of={done[-1].as_of}/agent_loc", AGENT_LOC) if done else tables["agent_loc"]
     _written(load_loc(amounts, new_loc), f"{own}/agent_loc")
