@@ -97,3 +97,9 @@ def test_review_and_calendar_come_in_order(spark, sf_small):
     assert review == sorted(review)
     calendar = [r.full_date for r in refresh.ensure_calendar(spark, tempfile.mkdtemp(prefix="calendar-") + "/t").collect()]
     assert calendar == sorted(calendar)
+
+
+def test_forecast_backtest_loads_the_events_once(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(tasks.models, "kpi_forecast_backtest", lambda weekly, weeks: weekly)
+    files = tasks.weekly_kpi_forecast_backtest(spark, sf_small).inputFiles()
+    assert files and not any("raw_agent_events" in f for f in files)  # the metrics read the kept result of the load
