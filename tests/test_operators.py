@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from weekwise.functions.numbers import in_thousands, pct_change, rate_pct, round_div
-from weekwise.operators.merge import insert_if_absent, insert_if_absent_within, new_keys_only, upsert
+from weekwise.operators.merge import insert_if_absent, insert_if_absent_within, insert_with_and_without, new_keys_only, upsert
 from weekwise.operators.sequence import lag_within_key
 
 
@@ -103,3 +103,21 @@ def test_new_rows_are_found_in_one_shuffle(spark):
             assert sorted(r.v for r in found.collect()) == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_inserting_with_and_without_doubtful_rows_takes_one_shuffle(spark):
+    target = spark.createDataFrame([("d", "stored", 1), ("d", "stored", 2)], "day string, k string, v int")
+    batch = spark.createDataFrame(
+        [
+            ("d", "stored", 3, 1, False), ("d", "both", 4, 2, False), ("d", "both", 5, 3, True), ("d", "repeated", 6, 4, True),
+            ("d", "repeated", 7, 5, False), ("d", "gone", 8, 6, True), ("d", None, 9, 7, True), ("d", None, 10, 8, False),
+        ],
+        "day string, k string, v int, rid long, doubtful boolean",
+    )
+    order = [F.col("rid")]
+    found = insert_with_and_without("day", target, batch, ["k"], order, "rid", "doubtful")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    values = lambda df: sorted(r.v for r in df.collect())
+    assert values(found.where("with_doubtful")) == values(insert_if_absent_within("day", target, batch, ["k"], order, "rid")) == [1, 2, 4, 6, 8, 9, 10]
+    sound = batch.where("not doubtful")
+    assert values(found.where("without_doubtful")) == values(insert_if_absent_within("day", target, sound, ["k"], order, "rid")) == [1, 2, 4, 7, 10]

@@ -47,6 +47,9 @@ def test_withdrawal_shows_exactly_the_figures_that_change(spark, sf_small, tmp_p
     for name in STATE[:2]:
         kept, gone = (spark.read.parquet(f"{tmp_path}/out/{folder}{name}").count() for folder in ("", "withdrawn_"))
         assert gone and kept + gone == tables[name].count()
+    rebuilt = spark.read.schema(tables["agent_events_clean"].schema).parquet(f"{tmp_path}/out/agent_events_clean").select(*tables["agent_events_clean"].columns)
+    expected_events = load_events(tables["agent_events_clean"], tables["raw_agent_events"].where(~faulty))
+    assert rows_of(tuple(r) for r in rebuilt.collect()) == rows_of(tuple(r) for r in expected_events.collect())
 
 
 def test_without_faulty_deliveries_nothing_changes(spark, sf_small, tmp_path):

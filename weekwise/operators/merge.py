@@ -96,6 +96,25 @@ def insert_if_absent_within(part: str, target: DataFrame, batch: DataFrame, key:
     return rows.withColumn("__rn", F.row_number().over(w)).where(F.col(_STORED) | (F.col("__rn") == 1)).select(*target.columns)
 
 
+def insert_with_and_without(
+    part: str, target: DataFrame, batch: DataFrame, key: Sequence[str], order_by: Sequence[Column], row_id: str, doubtful: str
+) -> DataFrame:
+    """Two results of :func:`insert_if_absent_within` from one shuffle: for the whole batch, and for the batch without its ``doubtful`` rows.
+
+    ``doubtful`` names a boolean column of the batch, never NULL. The columns ``with_doubtful`` and ``without_doubtful`` tell which of the two results hold a row.
+    """
+    rows = _with_stored(target, batch, key, row_id).repartition(part)
+    w = Window.partitionBy(part, *key, _ALONE).orderBy(F.desc(_STORED), *order_by)
+    sound = F.col(_STORED) | ~F.col(doubtful)
+    so_far = F.count(F.when(sound, 1)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = rows.withColumn("__rn", F.row_number().over(w)).withColumn("__sound", so_far)
+    return ranked.select(
+        *target.columns,
+        (F.col(_STORED) | (F.col("__rn") == 1)).alias("with_doubtful"),
+        (F.col(_STORED) | (sound & (F.col("__sound") == 1))).alias("without_doubtful"),
+    ).where("with_doubtful or without_doubtful")
+
+
 def _with_stored(stored: DataFrame, batch: DataFrame, key: Sequence[str], row_id: str | None) -> DataFrame:
     """Stored and batch rows in one table. With ``row_id``, each batch row whose key has a NULL part is marked as alone."""
     alone = F.when(any_null(key), F.col(row_id)) if row_id else F.lit(None).cast("bigint")

@@ -6,17 +6,17 @@
 * :func:`latest_readings` keeps the newest non-NULL meter reading per job and
   cleaned agent type, and :func:`load_loc` upserts them into the latest-amount table.
 
-All but :func:`load_events_by_day`, which keeps a stored table, are pure DataFrame functions.
+All but :func:`load_events_by_day` and :func:`load_events_without`, which write tables, are pure DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weekwise.functions import dates as D
 from weekwise.functions import text as T
-from weekwise.operators.merge import insert_if_absent, insert_if_absent_within, latest_per_key, new_keys_only, upsert
+from weekwise.operators.merge import insert_if_absent, insert_if_absent_within, insert_with_and_without, latest_per_key, new_keys_only, upsert
 from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC, EVENT_KEY, LOC_KEY
 from weekwise.sources.tables import read_path, table_exists, write_snapshot
 
@@ -25,8 +25,8 @@ LOC_COLUMNS = AGENT_LOC.fieldNames()
 BY_DAY_KEY = sorted(EVENT_KEY, key=lambda c: c != "job_id")  # rows of a day are stored by job
 
 
-def clean_event_rows(raw: DataFrame, trim_flags: bool = False, error_null_as_false: bool = False) -> DataFrame:
-    """One cleaned row per landed event, keeping ``raw_event_id`` (and ``ingested_at``) for ordering.
+def clean_event_rows(raw: DataFrame, trim_flags: bool = False, error_null_as_false: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One cleaned row per landed event, keeping ``raw_event_id`` (and ``ingested_at``) for ordering, and the columns ``keep``.
 
     ``trim_flags`` tests the normalised event name for the lifecycle flags, and
     ``error_null_as_false`` makes ``is_error`` FALSE rather than NULL without an error.
@@ -48,6 +48,7 @@ def clean_event_rows(raw: DataFrame, trim_flags: bool = False, error_null_as_fal
         T.is_job_complete("job_event_name", trim_flags).alias("is_job_complete"),
         T.error_flag("error", error_null_as_false).alias("is_error"),
         *extra,
+        *keep,
     )
 
 
@@ -92,6 +93,20 @@ def load_events_by_day(existing: DataFrame, raw: DataFrame, path: str) -> DataFr
     return write_snapshot(added.select(*CLEAN_COLUMNS), path, AGENT_EVENTS_CLEAN, **layout, mode="append")
 
 
+def load_events_without(existing: DataFrame, raw: DataFrame, doubtful: Column, both_path: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """The event table after loading ``raw``, and after loading it without its ``doubtful`` rows.
+
+    The landed rows are shuffled once for both. The rows of either table are written at ``both_path``, and the second table, partitioned by day, at ``path``.
+    """
+    spark = raw.sparkSession
+    batch = clean_event_rows(raw.withColumn("doubtful", doubtful), keep=("doubtful",))
+    both = insert_with_and_without("event_date", existing.select(*CLEAN_COLUMNS), batch, BY_DAY_KEY, [F.col("raw_event_id")], "raw_event_id", "doubtful")
+    both.write.partitionBy("event_date").parquet(both_path)
+    both = read_path(spark, both_path, both.schema)
+    both.where("without_doubtful").select(*CLEAN_COLUMNS).write.partitionBy("event_date").parquet(path)
+    return both.where("with_doubtful").select(*CLEAN_COLUMNS), read_path(spark, path, AGENT_EVENTS_CLEAN)
+
+
 def latest_readings(raw: DataFrame) -> DataFrame:
     """Newest non-NULL reading per (job_id, cleaned agent_type); NULL groups with NULL.
 

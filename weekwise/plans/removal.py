@@ -67,21 +67,25 @@ def withdraw_deliveries(
     An event that a sound delivery repeats still counts, and a meter goes back to its newest sound reading.
     """
     spark = cal.sparkSession
-    sound = {}
+    faulty, sound = delivered_between("source_file", first, last), {}
     for name in ("raw_agent_events", "raw_agent_loc"):
-        raw, faulty = tables[name], delivered_between("source_file", first, last)
+        raw = tables[name]
         write_snapshot(raw.where(faulty), f"{out_dir}/withdrawn_{name}", raw.schema)
         sound[name] = write_snapshot(raw.where(~faulty), f"{out_dir}/{name}", raw.schema)
 
-    def review(raw_events: DataFrame, raw_loc: DataFrame, folder: str) -> DataFrame:
-        events = loads.load_events_by_day(tables["agent_events_clean"], raw_events, f"{folder}/agent_events_clean")
-        loc = write_snapshot(loads.load_loc(tables["agent_loc"], raw_loc), f"{folder}/agent_loc", AGENT_LOC, cluster_by=("job_id",))
+    all_events, sound_events = loads.load_events_without(
+        tables["agent_events_clean"], tables["raw_agent_events"], faulty, f"{out_dir}/before/events_before_and_after", f"{out_dir}/agent_events_clean"
+    )
+    all_loc = loads.load_loc(tables["agent_loc"], tables["raw_agent_loc"])
+    sound_loc = write_snapshot(loads.load_loc(tables["agent_loc"], sound["raw_agent_loc"]), f"{out_dir}/agent_loc", AGENT_LOC, cluster_by=("job_id",))
+
+    def review(events: DataFrame, loc: DataFrame, folder: str) -> DataFrame:
         found = report.wbr_report(cal, events, loc, as_of, min_week_id, year_basis="week").select("week_id", "metric_type", "t1w", "ytd")
         found.write.parquet(f"{folder}/wbr_report")
         return read_path(spark, f"{folder}/wbr_report", found.schema)
 
-    before = review(tables["raw_agent_events"], tables["raw_agent_loc"], f"{out_dir}/before")
-    after = review(sound["raw_agent_events"], sound["raw_agent_loc"], out_dir)
+    before = review(all_events, all_loc, f"{out_dir}/before")
+    after = review(sound_events, sound_loc, out_dir)
     named = lambda df, when: df.select("week_id", "metric_type", F.col("t1w").alias(f"t1w_{when}"), F.col("ytd").alias(f"ytd_{when}"))
     both = named(before, "before").join(named(after, "after"), ["week_id", "metric_type"], "full_outer")
     same = F.col("t1w_before").eqNullSafe(F.col("t1w_after")) & F.col("ytd_before").eqNullSafe(F.col("ytd_after"))
