@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from weekwise.operators.merge import all_present, any_null, first_per_key, new_keys_only, upsert
 from weekwise.functions import dates as D
 from weekwise.functions import text as T
-from weekwise.plans.loads import CLEAN_COLUMNS, LOC_COLUMNS, clean_event_rows
-from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC, EVENT_KEY, LOC_KEY
+from weekwise.plans.loads import BY_DAY_KEY, CLEAN_COLUMNS, LOC_COLUMNS, clean_event_rows
+from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC, LOC_KEY
 from weekwise.sources.tables import read_path
 
 # Batch of rows without an ingestion time: after every dated batch.
@@ -88,9 +88,8 @@ def _jobs(rows: DataFrame, row_id: str, size: int, first: int) -> Iterator[tuple
 def events_added(state: DataFrame, raw: DataFrame) -> DataFrame:
     """Rows that applying the batches of ``raw`` in order adds to ``state`` (column ``batch`` kept)."""
     cleaned = clean_event_rows(raw).withColumn("batch", batch_of(F.col("ingested_at")))
-    key = list(EVENT_KEY)
-    added = new_keys_only(
-        state, cleaned, key, [F.col("batch"), F.col("raw_event_id")], row_id="raw_event_id", by_day="event_timestamp", prune=True
+    added = new_keys_only(  # leaves a job's rows side by side, so they compress well on their way to the batches' folders
+        state, cleaned, BY_DAY_KEY, [F.col("batch"), F.col("raw_event_id")], row_id="raw_event_id", by_day="event_timestamp", prune=True
     )
     return added.select(*CLEAN_COLUMNS, "batch")
 
