@@ -124,13 +124,13 @@ def _with_stored(stored: DataFrame, batch: DataFrame, key: Sequence[str], row_id
     return tagged.unionByName(stored.withColumn(_STORED, F.lit(True)), allowMissingColumns=True)
 
 
-def _together(rows: DataFrame, part: str) -> DataFrame:
+def _together(rows: DataFrame, *part: str) -> DataFrame:
     """``rows`` with all of one ``part`` in one task, and enough tasks that each sorts its share in memory.
 
     The rows are counted first: with the session's number of shuffle partitions alone, tasks grow with the tables until their sorts spill to disk.
     """
     tasks = ceil(rows.count() / ROWS_PER_TASK)
-    return rows.repartition(tasks, part) if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows.repartition(part)
+    return rows.repartition(tasks, *part) if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else rows.repartition(*part)
 
 
 def new_keys_only(
@@ -142,6 +142,7 @@ def new_keys_only(
     row_id: str | None = None,
     by_day: str | None = None,
     prune: bool = False,
+    within_day: str | None = None,
 ) -> DataFrame:
     """The batch rows that :func:`insert_if_absent` would add, with all batch columns.
 
@@ -154,6 +155,12 @@ def new_keys_only(
     compress well in the shuffle. With ``prune``, the stored keys are first cut to
     the days present in the batch with a broadcast semi-join, so a small batch
     against a long history shuffles only the stored rows of its own days.
+
+    ``within_day`` names a column of the key, such as a job's id, whose equal
+    values arrive close in time. Each day is then dealt to the tasks by it: however
+    many jobs run at once, a task gets few of them, so a job's rows stay close
+    enough to compress, and a busy day is no single task's work. Leave it out where
+    the result is shuffled again by day.
     """
     stored = target.select(*key)
     if by_day and prune:
@@ -168,7 +175,8 @@ def new_keys_only(
     rows = _with_stored(stored, batch.where(all_present(key)) if split else batch, key, row_id)
     group = [*key, _ALONE]
     if by_day:
-        rows, group = _together(rows.withColumn(_DAY, F.col(by_day).cast("date")), _DAY), [_DAY, *group]
+        parts = [_DAY, within_day] if within_day else [_DAY]
+        rows, group = _together(rows.withColumn(_DAY, F.col(by_day).cast("date")), *parts), [_DAY, *group]
     first = first_per_key(rows, group, [F.desc(_STORED), *order_by])
     added = first.where(~F.col(_STORED)).select(*batch.columns)
     return added.unionByName(batch.where(any_null(key))) if split else added

@@ -17,8 +17,8 @@ from weekwise.functions import dates as D
 from weekwise.functions import text as T
 from weekwise.operators.merge import new_keys_only, upsert
 from weekwise.plans.accounts import day_weeks
-from weekwise.plans.loads import CLEAN_COLUMNS, LOC_COLUMNS, clean_event_rows
-from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC, EVENT_KEY, LOC_KEY, QUARANTINE, RAW_AGENT_EVENTS, columns
+from weekwise.plans.loads import BY_DAY_KEY, CLEAN_COLUMNS, LOC_COLUMNS, clean_event_rows
+from weekwise.schemas import AGENT_EVENTS_CLEAN, AGENT_LOC, LOC_KEY, QUARANTINE, RAW_AGENT_EVENTS, columns
 from weekwise.sources import landing
 from weekwise.streaming.common import (
     BATCH,
@@ -50,7 +50,14 @@ def clean_events_stream(stream: DataFrame, existing: DataFrame, work: str) -> Da
     def process(batch: DataFrame, batch_id: int) -> None:
         stored = base.unionByName(read_batches(spark, table, AGENT_EVENTS_CLEAN, batch_id).drop(BATCH))
         added = new_keys_only(
-            stored, clean_event_rows(batch), list(EVENT_KEY), [F.col("raw_event_id")], row_id="raw_event_id", by_day="event_timestamp", prune=True
+            stored,
+            clean_event_rows(batch),
+            BY_DAY_KEY,
+            [F.col("raw_event_id")],
+            row_id="raw_event_id",
+            by_day="event_timestamp",
+            prune=True,
+            within_day="job_id",
         )
         write_batch(added.select(*CLEAN_COLUMNS), table, batch_id)
 
